@@ -164,9 +164,15 @@ def top_cancel_cause(flights: DataFrame) -> DataFrame:
 def band_report_ranked(flights: DataFrame) -> DataFrame:
     """The delay-band report as band statistics left-joined to the rank-1
     cause of each group; equal, row for row, to :func:`band_report`."""
-    stats = band_stats(flights)
-    top = cause_ranking(flights).where(F.col("rank") == 1).select(*BAND_KEY, F.col("cancellation_code"))
-    joined = stats.join(top, on=list(BAND_KEY), how="left")
+    stats = band_stats(flights).alias("s")
+    top = (
+        cause_ranking(flights)
+        .where(F.col("rank") == 1)
+        .select(*[F.col(k).alias(f"_top_{k}") for k in BAND_KEY], F.col("cancellation_code"))
+    )
+    # Null-safe keys: text input may yield a null origin, which is a group too.
+    on = [F.col(k).eqNullSafe(F.col(f"_top_{k}")) for k in BAND_KEY]
+    joined = stats.join(top, on=on, how="left")
     cause = F.when(
         F.col("cancellation_code").isNull() | (F.col("cancellation_code") == ""), F.lit(NO_CAUSE)
     ).otherwise(F.col("cancellation_code"))

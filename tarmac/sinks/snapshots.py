@@ -1,0 +1,66 @@
+"""Versioned snapshots of a small stored table, such as a maintained report.
+
+A snapshot is a Parquet directory ``<root>/v=<version>`` written by Spark;
+its ``_SUCCESS`` marker, written when the job commits, is what makes it
+visible. Readers take the newest committed version, so a writer that fails
+halfway leaves the previous snapshot in force, and rewriting the same
+version (a retried batch) replaces it instead of adding to it. Versions are
+batch numbers, so a retry of batch ``n`` can tell that it already committed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose write committed, ascending."""
+    fs, path = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return version in committed_versions(spark, root)
+
+
+def write_snapshot(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as version ``version``, replacing an earlier attempt."""
+    path = version_path(root, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest committed version (below ``before`` when given), or None."""
+    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
+    return versions[-1] if versions else None
+
+
+def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
+    """The given or newest committed snapshot, or None when there is none."""
+    if version is None:
+        version = latest_version(spark, root)
+    if version is None:
+        return None
+    return spark.read.parquet(version_path(root, version))
