@@ -1,7 +1,10 @@
 """Row-level flight predicates, as Spark column expressions.
 
-They are plain built-in expressions, so they compile into the surrounding
-whole-stage code and can be pushed into aggregates as conditions.
+They are plain built-in comparisons, so they compile into the surrounding
+whole-stage code and, used as filters, reach the Parquet scan as pushed
+filters. Used as a filter, in ``when`` or in ``count_if``, a null result acts
+as false; :func:`is_late` alone is made null-free because it is output as a
+flag column.
 """
 
 from __future__ import annotations
@@ -26,20 +29,20 @@ def is_late(cancelled: str | Column = "cancelled", arr_delay: str | Column = "ar
 
 
 def is_cancelled(cancelled: str | Column = "cancelled") -> Column:
-    """True for a cancelled flight (flag exactly 1); never null."""
-    return F.coalesce(_col(cancelled) == 1, F.lit(False))
+    """True for a cancelled flight (flag exactly 1)."""
+    return _col(cancelled) == 1
 
 
 def is_operated(cancelled: str | Column = "cancelled") -> Column:
-    """True for an operated flight (flag exactly 0); never null."""
-    return F.coalesce(_col(cancelled) == 0, F.lit(False))
+    """True for an operated flight (flag exactly 0)."""
+    return _col(cancelled) == 0
 
 
 def in_band(band: str, cancelled: str | Column = "cancelled", dep_delay: str | Column = "dep_delay") -> Column:
     """True when an operated flight falls in the given departure-delay band.
 
     low is dep_delay < 15, medium 15 <= dep_delay <= 60, high dep_delay > 60.
-    A null delay or a flag other than 0 is in no band. Never null.
+    A null delay or a flag other than 0 is in no band.
     """
     dep = _col(dep_delay)
     if band == "low":
@@ -50,7 +53,7 @@ def in_band(band: str, cancelled: str | Column = "cancelled", dep_delay: str | C
         cond = dep > MEDIUM_BAND_END
     else:
         raise ValueError(f"unknown band {band!r}")
-    return F.coalesce(is_operated(cancelled) & cond, F.lit(False))
+    return is_operated(cancelled) & cond
 
 
 def departure_band(cancelled: str | Column = "cancelled", dep_delay: str | Column = "dep_delay") -> Column:
@@ -70,7 +73,7 @@ def is_valid_cancellation(
     Codes are compared exactly: a code of spaces is usable.
     """
     c = _col(code)
-    return F.coalesce(is_cancelled(cancelled) & c.isNotNull() & (c != ""), F.lit(False))
+    return is_cancelled(cancelled) & c.isNotNull() & (c != "")
 
 
 def cancellation_cause(cancelled: str | Column = "cancelled", code: str | Column = "cancellation_code") -> Column:

@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.predicates import cancellation_cause, in_band
+from tarmac.functions.predicates import cancellation_cause, in_band, is_valid_cancellation
 from tarmac.functions.text import round_half_up
 from tarmac.schema import BAND_KEY, BAND_REPORT_COLUMNS, BAND_STATS_COLUMNS, BANDS, NO_CAUSE
 
@@ -125,7 +125,7 @@ def band_stats(flights: DataFrame) -> DataFrame:
 
 def valid_cancellations(flights: DataFrame) -> DataFrame:
     """Cancelled flights (flag 1) whose code is neither null nor empty."""
-    return flights.where(cancellation_cause().isNotNull())
+    return flights.where(is_valid_cancellation())
 
 
 def cause_counts(flights: DataFrame) -> DataFrame:
