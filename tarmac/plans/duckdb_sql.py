@@ -144,6 +144,7 @@ GROUP BY op_unique_carrier, origin
 CARRIER_REPORT = _carrier_report(PARSE_FLIGHT_LINES)
 CARRIER_REPORT_TYPED = _carrier_report("SELECT * FROM flight_records")
 RAW_CARRIER_REPORT = _carrier_report(CLEAN_FLIGHTS)
+RAW_CARRIER_REPORT_KEEP_CANCELLED = _carrier_report(CLEAN_FLIGHTS_KEEP_CANCELLED)
 REPLICATED_CARRIER_REPORT = _carrier_report(f"SELECT c.* FROM ({CLEAN_FLIGHTS}) AS c, range(2)")
 CARRIER_PREVIEW = f"SELECT * FROM ({CARRIER_REPORT}) ORDER BY op_unique_carrier, origin LIMIT 10"
 
@@ -214,6 +215,7 @@ TOP_CANCEL_CAUSE = f"SELECT origin, month, top_cancel_cause FROM ({BAND_REPORT})
 BAND_PREVIEW = f"SELECT * FROM ({BAND_REPORT}) ORDER BY origin, month LIMIT 10"
 BAND_REPORT_FROM_LINES = _band_report(PARSE_FLIGHT_LINES)
 RAW_BAND_REPORT = _band_report(CLEAN_FLIGHTS)
+RAW_BAND_REPORT_KEEP_CANCELLED = _band_report(CLEAN_FLIGHTS_KEEP_CANCELLED)
 REPLICATED_BAND_REPORT = _band_report(f"SELECT c.* FROM ({CLEAN_FLIGHTS}) AS c, range(3)")
 REPLICATED_FLIGHTS = f"SELECT c.* FROM ({CLEAN_FLIGHTS}) AS c, range(3)"
 SCALED_FLIGHTS_200 = f"SELECT c.* FROM ({CLEAN_FLIGHTS}) AS c, range(2)"

@@ -179,6 +179,12 @@ def raw_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_carrier_report_keep_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier report over the raw flights cleaned with keep_cancelled,
+    so the cancellation rate reflects the cancelled flights."""
+    return carriers.carrier_report(clean(raw_rows(spark, data_dir), "keep_cancelled"))
+
+
 def replicated_carrier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stress workload: the carrier report over the cleaned raw flights,
     every row twice."""
@@ -260,6 +266,12 @@ def raw_band_report(spark: SparkSession, data_dir: str, policy: str = "strict")
     )
 
 
+def raw_band_report_keep_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end under the keep_cancelled policy, so that cancellation
+    causes reach the report."""
+    return raw_band_report(spark, data_dir, "keep_cancelled")
+
+
 def replicated_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stress workload: the band report over the cleaned raw flights, every
     row three times."""

@@ -40,6 +40,8 @@ CASES = {
     "band_preview": (q.band_preview, sql.BAND_PREVIEW),
     "band_report_from_lines": (q.band_report_from_lines, sql.BAND_REPORT_FROM_LINES),
     "raw_band_report": (q.raw_band_report, sql.RAW_BAND_REPORT),
+    "raw_band_report_keep_cancelled": (q.raw_band_report_keep_cancelled, sql.RAW_BAND_REPORT_KEEP_CANCELLED),
+    "raw_carrier_report_keep_cancelled": (q.raw_carrier_report_keep_cancelled, sql.RAW_CARRIER_REPORT_KEEP_CANCELLED),
     "replicated_band_report": (q.replicated_band_report, sql.REPLICATED_BAND_REPORT),
 }
 
