@@ -13,15 +13,15 @@ from tarmac.operators.bands import band_report, band_report_ranked, band_report_
 from tarmac.operators.carriers import carrier_report
 from tarmac.operators.cleaning import clean
 from tarmac.operators.scaling import check_percentage, scale_flights
-from tarmac.schema import BAND_KEY
-from tarmac.sinks.files import write_flight_dataset, write_single_text_file, write_text
+from tarmac.schema import BAND_KEY, CARRIER_KEY
+from tarmac.sinks.files import write_flight_dataset, write_parquet, write_single_text_file, write_text
 from tarmac.sinks.render import (
     BAND_REPORT_HEADER,
     BAND_REPORT_HEADER_UPPER,
     band_report_body,
     carrier_report_lines,
 )
-from tarmac.sources.lines import read_flight_lines
+from tarmac.sources.lines import flight_line_rejects, parse_flight_lines, read_lines
 from tarmac.sources.raw import read_raw_export, select_flight_columns
 from tarmac.sources.records import read_records, register_external_table, register_view
 
@@ -59,7 +59,8 @@ def band_report_job(spark: SparkSession, records_path: str, out_path: str, view:
     """The one-scan band report over Parquet records queried through a named
     view, written as one tab-separated file with a header."""
     register_view(read_records(spark, records_path), view)
-    report = band_report_sql(spark, view)
+    # The report is small and used twice (the file, the caller): keep it.
+    report = band_report_sql(spark, view).persist()
     write_band_report(spark, report, out_path)
     return report
 
@@ -69,16 +70,27 @@ def band_report_ranked_job(
 ) -> DataFrame:
     """The ranked-cause band report read through an external catalog table
     declared over the Parquet location, written with the upper-case header."""
-    report = band_report_ranked(register_external_table(spark, table, records_location))
+    report = band_report_ranked(register_external_table(spark, table, records_location)).persist()
     write_band_report(spark, report, out_path, BAND_REPORT_HEADER_UPPER)
     return report
 
 
-def carrier_report_job(spark: SparkSession, lines_path: str, out_path: str, lines_format: str = "text") -> DataFrame:
+def carrier_report_job(
+    spark: SparkSession,
+    lines_path: str,
+    out_path: str,
+    lines_format: str = "text",
+    rejects_path: str | None = None,
+) -> DataFrame:
     """The carrier report from headerless lines read by position, written as
-    labelled text lines."""
-    report = carrier_report(read_flight_lines(spark, lines_path, lines_format))
-    write_text(carrier_report_lines(report), out_path, column="line")
+    labelled text lines in carrier and origin order. Malformed lines are
+    left out; with ``rejects_path`` they are kept there, with the reason,
+    as a quarantine output."""
+    lines = read_lines(spark, lines_path, lines_format)
+    if rejects_path:
+        write_parquet(flight_line_rejects(lines), rejects_path)
+    report = carrier_report(parse_flight_lines(lines)).persist()
+    write_text(carrier_report_lines(report.orderBy(*CARRIER_KEY)), out_path, column="line")
     return report
 
 
@@ -88,7 +100,7 @@ def raw_band_report_job(
     """Clean the raw export under ``policy``, store it, and write the band
     report of the stored Parquet rows as one tab-separated file."""
     cleaned = clean_job(spark, raw_path, prefix, policy, raw_format)
-    report = band_report(cleaned)
+    report = band_report(cleaned).persist()
     write_band_report(spark, report, out_path)
     return report
 

@@ -14,8 +14,19 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write comma-separated text without a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", False).csv(path)
+    """Write comma-separated text without a header, replacing earlier output.
+
+    Values are written as they are: the writer's default of trimming edge
+    white space is turned off, so reading the files back with the declared
+    schema returns the same values (an empty string reads back as null).
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tarmac.operators.cleaning import clean
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from tarmac.sinks.files import write_csv
 from tarmac.sources.raw import select_flight_columns
 
 
@@ -64,8 +65,7 @@ def start_clean_stream(
         parquet_path = _batch_path(parquet_store, batch_id)
         batch.write.mode("overwrite").parquet(parquet_path)
         # Derive the text copy from the stored rows: one read of the input.
-        stored = batch.sparkSession.read.parquet(parquet_path)
-        stored.write.mode("overwrite").option("header", False).csv(_batch_path(csv_store, batch_id))
+        write_csv(batch.sparkSession.read.parquet(parquet_path), _batch_path(csv_store, batch_id))
 
     writer = cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
