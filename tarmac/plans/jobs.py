@@ -62,7 +62,7 @@ def band_report_job(spark: SparkSession, records_path: str, out_path: str, view:
     # The report is small and used twice (the file, the caller): keep it.
     report = band_report_sql(spark, view).persist()
     write_band_report(spark, report, out_path)
-    return report
+    return report.orderBy(*BAND_KEY)
 
 
 def band_report_ranked_job(
@@ -72,7 +72,7 @@ def band_report_ranked_job(
     declared over the Parquet location, written with the upper-case header."""
     report = band_report_ranked(register_external_table(spark, table, records_location)).persist()
     write_band_report(spark, report, out_path, BAND_REPORT_HEADER_UPPER)
-    return report
+    return report.orderBy(*BAND_KEY)
 
 
 def carrier_report_job(
@@ -102,7 +102,7 @@ def raw_band_report_job(
     cleaned = clean_job(spark, raw_path, prefix, policy, raw_format)
     report = band_report(cleaned).persist()
     write_band_report(spark, report, out_path)
-    return report
+    return report.orderBy(*BAND_KEY)
 
 
 def raw_carrier_report_job(

@@ -16,14 +16,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one only when
-    the session has none configured."""
+    """The session's shared checkpoint folder.
+
+    A session with a local master and no folder configured gets a private
+    temporary one; on a cluster a missing setting is an error, because a
+    machine-local folder is not visible to the executors.
+    """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tarmac-")
-    sc.setCheckpointDir(local)
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
     return sc.getCheckpointDir().rstrip("/")
 
 

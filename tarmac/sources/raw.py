@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 
-def read_raw_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_export(spark: SparkSession, path: str, fmt: str = "parquet", infer_types: bool = False) -> DataFrame:
     """Read the raw export at ``path``.
 
     ``fmt`` is ``"parquet"`` for a columnar export or ``"csv"`` for the
-    original comma-separated export with a header line. The CSV is read with
-    every column as a string, so no type is guessed from a sample: the nine
-    report columns are cast by :func:`select_flight_columns`.
+    original comma-separated export with a header line. By default the CSV
+    is read with every column as a string, so no type is guessed and no extra
+    pass over the data is made; the nine report columns are then cast once
+    by :func:`select_flight_columns`. ``infer_types=True`` lets Spark infer
+    column types first, at the cost of that extra pass.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return spark.read.option("header", True).option("inferSchema", infer_types).csv(path)
     raise ValueError(f"unsupported raw export format {fmt!r}")
 
 
