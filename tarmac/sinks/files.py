@@ -56,19 +56,17 @@ def write_single_text_file(
     ``order`` as exactly one text file in the directory ``path``, replacing
     earlier output.
 
-    Only the final, already aggregated rows pass through the single writing
-    task; the sort runs distributed before it and the coalesce keeps the
-    sorted partition order.
+    Meant for finished reports, whose size is bounded by their keys: the rows
+    are gathered into the one writing task and sorted there, which avoids the
+    sampling job and the shuffle of a distributed sort.
     """
+    keys = [f"_k{i}" for i in range(len(order))]
     head = spark.createDataFrame([(header,)], "line string").select(
-        F.lit(0).alias("_section"), *[F.lit(None).alias(f"_k{i}") for i in range(len(order))], "line"
+        F.lit(0).alias("_section"), *[F.lit(None).alias(k) for k in keys], "line"
     )
-    rows = body.select(
-        F.lit(1).alias("_section"), *[F.col(c) if isinstance(c, str) else c for c in order], "line"
-    ).toDF("_section", *[f"_k{i}" for i in range(len(order))], "line")
-    both = head.unionByName(rows)
-    sorted_lines = both.orderBy("_section", *[f"_k{i}" for i in range(len(order))]).select("line")
-    sorted_lines.coalesce(1).write.mode("overwrite").text(path)
+    rows = body.select(F.lit(1).alias("_section"), *[F.col(c) if isinstance(c, str) else c for c in order], "line")
+    both = head.unionByName(rows.toDF("_section", *keys, "line"))
+    both.coalesce(1).sortWithinPartitions("_section", *keys).select("line").write.mode("overwrite").text(path)
     return path
 
 
