@@ -123,9 +123,10 @@ def test_external_table_drop_keeps_files_and_reruns(spark, data_root, scratch_di
     second = as_bag(register_external_table(spark, "ext_flights_test", location).collect())
     assert first == second
     assert sorted(os.listdir(location)) == before
+    assert [f.name for f in spark.table("ext_flights_test").schema.fields] == list(FLIGHT_COLUMNS)
     spark.sql("DROP TABLE ext_flights_test")
+    assert not spark.catalog.tableExists("ext_flights_test")
     assert sorted(os.listdir(location)) == before
-    assert [f.name for f in spark.table("ext_flights_test").schema.fields] if spark.catalog.tableExists("ext_flights_test") else True
 
 
 def test_band_report_file_is_one_sorted_file(spark, data_root, scratch_dir):
