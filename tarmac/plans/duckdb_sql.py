@@ -241,4 +241,4 @@ FROM ({BAND_REPORT})
 
 
 BAND_REPORT_TSV = _report_file(BAND_REPORT_HEADER)
-BAND_REPORT_HIVE_TSV = _report_file(BAND_REPORT_HEADER_UPPER)
+BAND_REPORT_RANKED_TSV = _report_file(BAND_REPORT_HEADER_UPPER)

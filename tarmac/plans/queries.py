@@ -241,7 +241,7 @@ def band_report_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_numbered_lines(spark, out)
 
 
-def band_report_hive_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_report_ranked_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the written ranked-cause band-report file, header first."""
     out = scratch_path(spark, "band_report_ranked")
     jobs.band_report_ranked_job(spark, _path(data_dir, "flight_records"), out)

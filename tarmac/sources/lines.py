@@ -2,11 +2,11 @@
 
 Field order is the storage order of a flight record: month, carrier, flight
 number, origin, destination, departure delay, arrival delay, cancelled flag
-and cancellation code. There is no quoting. The reader is lenient the way the
-original line-by-line parser was: blank lines and lines with fewer than nine
-fields are skipped, fields past the ninth are ignored, an unparsable delay is
-treated as missing, and a line whose month or flag is not an integer is set
-aside (as a reject) instead of failing the job.
+and cancellation code. There is no quoting. The reader is lenient: blank
+lines and lines with fewer than nine fields are skipped, fields past the
+ninth are ignored, an unparsable delay is treated as missing, and a line
+whose month or flag is not an integer is set aside (as a reject) instead of
+failing the job.
 """
 
 from __future__ import annotations

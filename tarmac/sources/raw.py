@@ -13,7 +13,7 @@ def read_raw_export(spark: SparkSession, path: str, fmt: str = "parquet", infer_
     """Read the raw export at ``path``.
 
     ``fmt`` is ``"parquet"`` for a columnar export or ``"csv"`` for the
-    original comma-separated export with a header line. By default the CSV
+    comma-separated export with a header line. By default the CSV
     is read with every column as a string, so no type is guessed and no extra
     pass over the data is made; the nine report columns are then cast once
     by :func:`select_flight_columns`. ``infer_types=True`` lets Spark infer

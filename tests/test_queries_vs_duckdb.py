@@ -36,7 +36,7 @@ CASES = {
     "band_report": (q.band_report, sql.BAND_REPORT),
     "band_report_ranked": (q.band_report_ranked, sql.BAND_REPORT),
     "band_report_tsv": (q.band_report_tsv, sql.BAND_REPORT_TSV),
-    "band_report_hive_tsv": (q.band_report_hive_tsv, sql.BAND_REPORT_HIVE_TSV),
+    "band_report_ranked_tsv": (q.band_report_ranked_tsv, sql.BAND_REPORT_RANKED_TSV),
     "band_preview": (q.band_preview, sql.BAND_PREVIEW),
     "band_report_from_lines": (q.band_report_from_lines, sql.BAND_REPORT_FROM_LINES),
     "raw_band_report": (q.raw_band_report, sql.RAW_BAND_REPORT),
