@@ -27,7 +27,7 @@ EDGE_WHITESPACE = (
 # What a positional field loses at both ends: spaces and tabs.
 FIELD_BLANKS = " \t"
 
-_INTEGER = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # How Spark writes a double outside 1e-3..1e7: sign, one digit, fraction, exponent.
 _EXPONENT_FORM = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
@@ -48,9 +48,10 @@ def strip_blanks(c: str | Column) -> Column:
 
 
 def parse_int(c: str | Column) -> Column:
-    """The integer written in a string (optional sign, digits only), else null."""
+    """The integer written in a string (optional sign, digits only), else
+    null; also null when it does not fit a 32-bit integer."""
     s = _col(c)
-    return F.when(s.rlike(_INTEGER), s.try_cast("int"))
+    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("int"))
 
 
 def parse_finite_double(c: str | Column) -> Column:

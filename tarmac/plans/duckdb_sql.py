@@ -60,10 +60,8 @@ _CLASSIFIED_LINES = f"""
 SELECT value, stripped, parts,
        CASE WHEN stripped = '' THEN 'blank'
             WHEN len(parts) < 9 THEN 'short'
-            WHEN NOT regexp_full_match(trim(parts[1], {_BLANKS}), '[+-]?[0-9]+')
-                 OR TRY_CAST(trim(parts[1], {_BLANKS}) AS INTEGER) IS NULL THEN 'bad_month'
-            WHEN NOT regexp_full_match(trim(parts[8], {_BLANKS}), '[+-]?[0-9]+')
-                 OR TRY_CAST(trim(parts[8], {_BLANKS}) AS INTEGER) IS NULL THEN 'bad_flag'
+            WHEN NOT regexp_full_match(trim(parts[1], {_BLANKS}), '[+-]?[0-9]+') THEN 'bad_month'
+            WHEN NOT regexp_full_match(trim(parts[8], {_BLANKS}), '[+-]?[0-9]+') THEN 'bad_flag'
        END AS reason
 FROM (SELECT value, stripped, string_split(stripped, ',') AS parts
       FROM (SELECT value, trim(value, {_WS}) AS stripped FROM flight_lines))

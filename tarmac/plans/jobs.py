@@ -14,6 +14,7 @@ from tarmac.operators.carriers import carrier_report
 from tarmac.operators.cleaning import clean
 from tarmac.operators.scaling import check_percentage, scale_flights
 from tarmac.schema import BAND_KEY, CARRIER_KEY
+from tarmac.session import shared_dir
 from tarmac.sinks.files import write_flight_dataset, write_parquet, write_single_text_file, write_text
 from tarmac.sinks.render import (
     BAND_REPORT_HEADER,
@@ -26,6 +27,14 @@ from tarmac.sources.raw import read_raw_export, select_flight_columns
 from tarmac.sources.records import read_records, register_external_table, register_view
 
 
+def _materialized(spark: SparkSession, report: DataFrame) -> DataFrame:
+    """Compute a finished report once and keep it in the shared checkpoint
+    folder, so that writing it and handing it back to the caller do not
+    compute it twice; its lineage is cut there as well."""
+    shared_dir(spark)
+    return report.checkpoint(eager=True)
+
+
 def clean_job(
     spark: SparkSession, raw_path: str, prefix: str, policy: str = "strict", raw_format: str = "parquet"
 ) -> DataFrame:
@@ -59,8 +68,7 @@ def band_report_job(spark: SparkSession, records_path: str, out_path: str, view:
     """The one-scan band report over Parquet records queried through a named
     view, written as one tab-separated file with a header."""
     register_view(read_records(spark, records_path), view)
-    # The report is small and used twice (the file, the caller): keep it.
-    report = band_report_sql(spark, view).persist()
+    report = _materialized(spark, band_report_sql(spark, view))
     write_band_report(spark, report, out_path)
     return report.orderBy(*BAND_KEY)
 
@@ -70,7 +78,7 @@ def band_report_ranked_job(
 ) -> DataFrame:
     """The ranked-cause band report read through an external catalog table
     declared over the Parquet location, written with the upper-case header."""
-    report = band_report_ranked(register_external_table(spark, table, records_location)).persist()
+    report = _materialized(spark, band_report_ranked(register_external_table(spark, table, records_location)))
     write_band_report(spark, report, out_path, BAND_REPORT_HEADER_UPPER)
     return report.orderBy(*BAND_KEY)
 
@@ -89,7 +97,7 @@ def carrier_report_job(
     lines = read_lines(spark, lines_path, lines_format)
     if rejects_path:
         write_parquet(flight_line_rejects(lines), rejects_path)
-    report = carrier_report(parse_flight_lines(lines)).persist()
+    report = _materialized(spark, carrier_report(parse_flight_lines(lines)))
     write_text(carrier_report_lines(report.orderBy(*CARRIER_KEY)), out_path, column="line")
     return report
 
@@ -100,7 +108,7 @@ def raw_band_report_job(
     """Clean the raw export under ``policy``, store it, and write the band
     report of the stored Parquet rows as one tab-separated file."""
     cleaned = clean_job(spark, raw_path, prefix, policy, raw_format)
-    report = band_report(cleaned).persist()
+    report = _materialized(spark, band_report(cleaned))
     write_band_report(spark, report, out_path)
     return report.orderBy(*BAND_KEY)
 

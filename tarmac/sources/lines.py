@@ -14,11 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import empty_to_null, parse_finite_double, parse_int, strip_blanks, strip_edges
+from tarmac.functions.text import (
+    INTEGER_PATTERN,
+    empty_to_null,
+    parse_finite_double,
+    parse_int,
+    strip_blanks,
+    strip_edges,
+)
 from tarmac.schema import FLIGHT_COLUMNS
 
 FIELD_COUNT = len(FLIGHT_COLUMNS)
 
+# A well-formed line once its edge white space is removed: an integer month
+# (field 0) and an integer flag (field 7), each possibly padded with spaces
+# and tabs, and at least nine fields. One regular expression decides this in
+# a single pass over the line, before the line is split.
+_PADDED_INT = r"[ \t]*[+-]?[0-9]+[ \t]*"
+WELL_FORMED_LINE = rf"^{_PADDED_INT},(?:[^,]*,){{6}}{_PADDED_INT},"
+
 # Reasons a line is rejected, in the order they are tested.
 REJECT_REASONS = ("blank", "short", "bad_month", "bad_flag")
 
@@ -45,21 +59,26 @@ def _classified(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(stripped == "", F.lit("blank"))
         .when(F.size(fields) < FIELD_COUNT, F.lit("short"))
-        .when(parse_int(month_text).isNull(), F.lit("bad_month"))
-        .when(parse_int(flag_text).isNull(), F.lit("bad_flag"))
+        .when(~month_text.rlike(INTEGER_PATTERN), F.lit("bad_month"))
+        .when(~flag_text.rlike(INTEGER_PATTERN), F.lit("bad_flag"))
     )
-    return lines.select("value", fields.alias("_fields"), reason.alias("reason"))
+    return lines.select("value", reason.alias("reason"))
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Typed nine-column flight rows from the well-formed lines.
 
     Each field loses its edge spaces and tabs. Month and flag are integers
-    (lines where they are not are dropped); the flight number is an integer
-    or null; delays are finite numbers or null; an empty text field is null.
-    Repeated lines give repeated rows.
+    (lines where they are not are dropped; one too large for a 32-bit
+    integer reads as null); the flight number is an integer or null; delays
+    are finite numbers or null; an empty text field is null. Repeated lines
+    give repeated rows.
+
+    The line test is one regular expression, so each line is split only
+    once, after it passed.
     """
-    c = _classified(lines).where(F.col("reason").isNull())
+    kept = lines.where(strip_edges("value").rlike(WELL_FORMED_LINE))
+    c = kept.select(F.split(strip_edges("value"), ",", -1).alias("_fields"))
 
     def field(i: int):
         return strip_blanks(F.get(F.col("_fields"), i))
@@ -81,7 +100,8 @@ def flight_line_rejects(lines: DataFrame) -> DataFrame:
     """The lines the positional reader drops, unchanged, with the reason.
 
     Together with :func:`parse_flight_lines` this accounts for every input
-    line exactly once, so malformed input can be kept in quarantine.
+    line exactly once (a line has a reason exactly when it fails
+    ``WELL_FORMED_LINE``), so malformed input can be kept in quarantine.
     """
     return _classified(lines).where(F.col("reason").isNotNull()).select("value", "reason")
 
