@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import (
+    EDGE_WHITESPACE,
     INTEGER_PATTERN,
     empty_to_null,
     parse_finite_double,
@@ -26,12 +27,13 @@ from tarmac.schema import FLIGHT_COLUMNS
 
 FIELD_COUNT = len(FLIGHT_COLUMNS)
 
-# A well-formed line once its edge white space is removed: an integer month
-# (field 0) and an integer flag (field 7), each possibly padded with spaces
-# and tabs, and at least nine fields. One regular expression decides this in
-# a single pass over the line, before the line is split.
+# A well-formed line: after any edge white space, an integer month (field 0)
+# and an integer flag (field 7), each possibly padded with spaces and tabs,
+# and at least nine fields. One regular expression decides this in a single
+# pass over the raw line, before the line is split.
+_EDGE_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in EDGE_WHITESPACE) + "]"
 _PADDED_INT = r"[ \t]*[+-]?[0-9]+[ \t]*"
-WELL_FORMED_LINE = rf"^{_PADDED_INT},(?:[^,]*,){{6}}{_PADDED_INT},"
+WELL_FORMED_LINE = rf"^{_EDGE_CLASS}*{_PADDED_INT},(?:[^,]*,){{6}}{_PADDED_INT},"
 
 # Reasons a line is rejected, in the order they are tested.
 REJECT_REASONS = ("blank", "short", "bad_month", "bad_flag")
@@ -75,13 +77,21 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     give repeated rows.
 
     The line test is one regular expression, so each line is split only
-    once, after it passed.
+    once, after it passed. Removing the line's edge white space can only
+    change the start of field 0 and the end of the last field, so those two
+    are edge-trimmed after the split instead of trimming the whole line.
     """
-    kept = lines.where(strip_edges("value").rlike(WELL_FORMED_LINE))
-    c = kept.select(F.split(strip_edges("value"), ",", -1).alias("_fields"))
+    kept = lines.where(F.col("value").rlike(WELL_FORMED_LINE))
+    c = kept.select(F.split("value", ",", -1).alias("_fields"))
+    edges = F.lit(EDGE_WHITESPACE)
 
     def field(i: int):
-        return strip_blanks(F.get(F.col("_fields"), i))
+        raw = F.get(F.col("_fields"), i)
+        if i == 0:
+            raw = F.ltrim(raw, edges)
+        elif i == FIELD_COUNT - 1:
+            raw = F.when(F.size("_fields") == FIELD_COUNT, F.rtrim(raw, edges)).otherwise(raw)
+        return strip_blanks(raw)
 
     return c.select(
         parse_int(field(0)).alias("month"),
