@@ -77,6 +77,14 @@ def test_replication_multiplies_counts_only(base, copies):
         assert (m.avg_dep_medium, m.avg_arr_high, m.top_cancel_cause) == (r.avg_dep_medium, r.avg_arr_high, r.top_cancel_cause)
 
 
+def test_scale_flights_dispatches_by_size(base):
+    n = base.count()
+    assert as_bag(scale_flights(base, 100).collect()) == as_bag(base.collect())
+    assert scale_flights(base, 200).count() == 2 * n
+    assert scale_flights(base, 300).count() == 3 * n
+    assert scale_flights(base, 10).count() < n
+
+
 @pytest.mark.parametrize("pct", [0, 20, 150, 400, True])
 def test_unsupported_sizes_are_rejected_before_reading(spark, pct, scratch_dir):
     with pytest.raises(ValueError):
