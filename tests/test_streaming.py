@@ -128,3 +128,14 @@ def test_untouched_rows_keep_their_values(spark, scratch_dir):
     after = {(r.origin, r.month): r for r in read_stored_report(spark, store).collect()}
     assert after[("ATL", 2)] == before[("ATL", 2)]
     assert after[("JFK", 1)].flights_low == before[("JFK", 1)].flights_low + 1
+
+
+def test_upsert_stream_merges_each_micro_batch_once(spark, scratch_dir):
+    from tarmac.streaming.upsert import start_upsert_stream
+
+    landing, store, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "store", "ckpt"))
+    for wave in (WAVE_1, WAVE_2):
+        spark.createDataFrame(wave, FLIGHT_SCHEMA).write.mode("append").parquet(landing)
+        _run(start_upsert_stream(spark, landing, store, ckpt, "carrier", max_files_per_trigger=1))
+    expected = carrier_report(spark.createDataFrame(WAVE_1 + WAVE_2, FLIGHT_SCHEMA))
+    assert as_bag(read_stored_report(spark, store).collect()) == as_bag(expected.collect())
