@@ -108,3 +108,17 @@ def test_carrier_report_matches_brute_force(spark, seed):
     df = spark.createDataFrame(rows, FLIGHT_SCHEMA).repartition(7)
     got = {(r[0], r[1]): tuple(r[2:]) for r in carrier_report(df).collect()}
     assert got == _expected_carriers(rows)
+
+
+@pytest.mark.parametrize("pct", [10, 50, 100])
+def test_sampled_reports_match_brute_force_over_their_sample(spark, data_root, pct):
+    from tarmac.operators.cleaning import clean
+    from tarmac.operators.scaling import sample_flights
+    from tarmac.plans import queries as q
+
+    data_dir = f"{data_root}/sf0.01"
+    sample = [tuple(r) for r in sample_flights(clean(q.raw_rows(spark, data_dir), "strict"), pct).collect()]
+    bands = {(r[0], r[1]): tuple(r[2:]) for r in q.sampled_band_report(spark, data_dir, pct).collect()}
+    assert bands == _expected_bands(sample)
+    carriers = {(r[0], r[1]): tuple(r[2:]) for r in q.sampled_carrier_report(spark, data_dir, pct).collect()}
+    assert carriers == _expected_carriers(sample)
