@@ -58,7 +58,9 @@ def write_single_text_file(
 
     Meant for finished reports, whose size is bounded by their keys: the rows
     are gathered into the one writing task and sorted there, which avoids the
-    sampling job and the shuffle of a distributed sort.
+    sampling job of a distributed sort. The gathering is a shuffle (not a
+    coalesce), so whatever computes ``body`` keeps its own parallelism and
+    only finished rows reach the single task.
     """
     keys = [f"_k{i}" for i in range(len(order))]
     head = spark.createDataFrame([(header,)], "line string").select(
@@ -66,7 +68,7 @@ def write_single_text_file(
     )
     rows = body.select(F.lit(1).alias("_section"), *[F.col(c) if isinstance(c, str) else c for c in order], "line")
     both = head.unionByName(rows.toDF("_section", *keys, "line"))
-    both.coalesce(1).sortWithinPartitions("_section", *keys).select("line").write.mode("overwrite").text(path)
+    both.repartition(1).sortWithinPartitions("_section", *keys).select("line").write.mode("overwrite").text(path)
     return path
 
 

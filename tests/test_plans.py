@@ -98,3 +98,34 @@ def test_line_parsing_stays_in_the_jvm(spark, data_root):
     text = plan(carrier_report(parse_flight_lines(lines)))
     assert "EvalPython" not in text and "PythonUDF" not in text
     assert "*(" in text
+
+
+def test_single_file_writer_keeps_the_aggregation_parallel(spark, records, scratch_dir):
+    """Only finished report rows are gathered into the writing task: the
+    final aggregate still runs in one task per shuffle partition."""
+    import os
+
+    from tarmac.plans.jobs import write_band_report
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = os.path.join(scratch_dir, "report")
+        sc = spark.sparkContext
+        sc.setJobGroup("single-file-writer", "check")
+        write_band_report(spark, band_report(records), out)
+        tracker = sc.statusTracker()
+        tasks = []
+        for job_id in tracker.getJobIdsForGroup("single-file-writer"):
+            for stage_id in tracker.getJobInfo(job_id).stageIds:
+                stage = tracker.getStageInfo(stage_id)
+                if stage is not None:
+                    tasks.append(stage.numTasks)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Both aggregate levels of the report (per cause, then per origin and
+    # month) run in many tasks; gathering into one task comes after them.
+    assert sum(1 for n in tasks if n > 1) >= 2, tasks
+    assert tasks[-1] == 1
+    files = [n for n in os.listdir(out) if not n.startswith((".", "_"))]
+    assert len(files) == 1
