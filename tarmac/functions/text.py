@@ -27,10 +27,12 @@ EDGE_WHITESPACE = (
 # What a positional field loses at both ends: spaces and tabs.
 FIELD_BLANKS = " \t"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Patterns end in \z, the absolute end of the text: a $ would also match
+# before a final line terminator and accept "0\r" as an integer.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # How Spark writes a double outside 1e-3..1e7: sign, one digit, fraction, exponent.
-_EXPONENT_FORM = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+_EXPONENT_FORM = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -17,14 +17,17 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write comma-separated text without a header, replacing earlier output.
 
     Values are written as they are: the writer's default of trimming edge
-    white space is turned off, so reading the files back with the declared
-    schema returns the same values (an empty string reads back as null).
+    white space is turned off, and an empty string is an empty field (not a
+    quoted pair), which is also what the positional line reader expects.
+    Reading the files back with the declared schema returns the same values,
+    except that an empty string reads back as null.
     """
     (
         df.write.mode("overwrite")
         .option("header", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
         .csv(path)
     )
     return path

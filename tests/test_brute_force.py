@@ -17,6 +17,7 @@ from tarmac.schema import FLIGHT_SCHEMA
 
 
 def _rows(seed: int, n: int):
+    """Made-up flight rows for the test, drawn from small pools of values."""
     rnd = random.Random(seed)
     delays = [None, -20.0, -1.0, 0.0, 1.0, 14.0, 15.0, 16.0, 59.0, 60.0, 61.0, 120.0, 300.0]
     rows = []

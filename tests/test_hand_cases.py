@@ -13,8 +13,9 @@ from tarmac.sinks.render import carrier_report_lines, records_to_lines
 from tarmac.sources.lines import flight_line_rejects, parse_flight_lines
 from tarmac.sources.records import register_view
 
-# Seventeen flights; the flight number doubles as the row number. Row 15 has
-# an empty cause code, row 16 a missing origin, row 10 a missing arrival delay.
+# Seventeen made-up flights for the test; the flight number doubles as the
+# row number. Row 15 has an empty cause code, row 16 a missing origin, row 10
+# a missing arrival delay.
 ROWS = [
     (1, "AA", 1, "JFK", "LAX", -5.0, -10.0, 0, None),
     (1, "AA", 2, "JFK", "LAX", 0.0, 4.0, 0, None),
@@ -147,7 +148,8 @@ def test_flag_two_is_operated_for_carriers_but_in_no_band(spark):
     assert (b.flights_low, b.flights_medium, b.flights_high) == (0, 0, 0)
 
 
-# Lines for the positional reader; the repeated line must count twice.
+# Made-up lines for the positional reader, malformed on purpose; the
+# repeated line must count twice.
 LINES = [
     ("",),
     ("   \t ",),
@@ -249,3 +251,35 @@ def test_decimal_text(spark, value, text):
     from tarmac.functions.text import decimal_text
 
     assert spark.range(1).select(decimal_text(F.lit(value)).alias("t")).first().t == text
+
+
+def test_line_edges_other_white_space_and_huge_integers(spark):
+    # Made-up lines for the test: edge white space beyond spaces and tabs, an
+    # integer too large for the month column, and a carriage return inside
+    # the flag field, which is not trimmed there.
+    lines = spark.createDataFrame(
+        [
+            (" \r 7,AA,1,JFK,LAX,5,9,0,C ",),
+            ("99999999999,AA,1,JFK,LAX,5,9,0,",),
+            ("1,AA,1,JFK,LAX,5,9,0\r,X",),
+            ("2,AA,1,JFK,LAX,5,9,1,D, ",),
+        ],
+        "value string",
+    )
+    parsed = sorted(((r.month, r.cancelled, r.cancellation_code) for r in parse_flight_lines(lines).collect()), key=repr)
+    assert parsed == sorted([(7, 0, "C"), (None, 0, None), (2, 1, "D")], key=repr)
+    rejects = [(r.value, r.reason) for r in flight_line_rejects(lines).collect()]
+    assert rejects == [("1,AA,1,JFK,LAX,5,9,0\r,X", "bad_flag")]
+
+
+def test_numbers_do_not_accept_a_trailing_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.functions.text import parse_finite_double, parse_int
+
+    # Made-up field values for the test.
+    values = spark.createDataFrame([("12\r",), ("12\n",), ("12",), ("1.5\r",), ("1.5",)], "v string")
+    got = values.select("v", parse_int(F.col("v")).alias("i"), parse_finite_double(F.col("v")).alias("d")).collect()
+    assert {r.v: (r.i, r.d) for r in got} == {
+        "12\r": (None, None), "12\n": (None, None), "12": (12, 12.0), "1.5\r": (None, None), "1.5": (None, 1.5),
+    }

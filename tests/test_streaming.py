@@ -17,8 +17,8 @@ from tarmac.streaming.clean_stream import read_clean_csv_store, read_clean_store
 from tarmac.streaming.report_stream import read_report, start_band_report_stream, start_carrier_report_stream
 from tarmac.streaming.upsert import merge_band_batch, merge_carrier_batch, read_stored_report
 
-# Two delivery waves of flight records; repeats, an empty code, flag 2 and a
-# tie between two causes are included on purpose.
+# Two made-up delivery waves of flight records; repeats, an empty code,
+# flag 2 and a tie between two causes are included on purpose.
 WAVE_1 = [
     (1, "AA", 1, "JFK", "LAX", -5.0, -10.0, 0, None),
     (1, "AA", 2, "JFK", "LAX", 15.0, 20.0, 0, None),
