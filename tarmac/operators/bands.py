@@ -36,7 +36,7 @@ from tarmac.functions.text import round_half_up
 from tarmac.schema import BAND_KEY, BAND_REPORT_COLUMNS, BAND_STATS_COLUMNS, BANDS, NO_CAUSE
 
 
-def _band_counters(prefix: str = "") -> list[Column]:
+def _band_counters() -> list[Column]:
     """Additive counters of each band: flights, sum and count of positive
     departure delays, sum and count of positive arrival delays."""
     out = []
@@ -45,11 +45,11 @@ def _band_counters(prefix: str = "") -> list[Column]:
         dep = F.when(member & (F.col("dep_delay") > 0), F.col("dep_delay"))
         arr = F.when(member & (F.col("arr_delay") > 0), F.col("arr_delay"))
         out += [
-            F.count_if(member).alias(f"{prefix}n_{band}"),
-            F.sum(dep).alias(f"{prefix}dep_sum_{band}"),
-            F.count(dep).alias(f"{prefix}dep_n_{band}"),
-            F.sum(arr).alias(f"{prefix}arr_sum_{band}"),
-            F.count(arr).alias(f"{prefix}arr_n_{band}"),
+            F.count_if(member).alias(f"n_{band}"),
+            F.sum(dep).alias(f"dep_sum_{band}"),
+            F.count(dep).alias(f"dep_n_{band}"),
+            F.sum(arr).alias(f"arr_sum_{band}"),
+            F.count(arr).alias(f"arr_n_{band}"),
         ]
     return out
 
@@ -164,7 +164,7 @@ def top_cancel_cause(flights: DataFrame) -> DataFrame:
 def band_report_ranked(flights: DataFrame) -> DataFrame:
     """The delay-band report as band statistics left-joined to the rank-1
     cause of each group; equal, row for row, to :func:`band_report`."""
-    stats = band_stats(flights).alias("s")
+    stats = band_stats(flights)
     top = (
         cause_ranking(flights)
         .where(F.col("rank") == 1)

@@ -1,43 +1,40 @@
 """Versioned snapshots of a small stored table, such as a maintained report.
 
-A snapshot is a Parquet directory ``<root>/v=<version>`` written by Spark;
-its ``_SUCCESS`` marker, written when the job commits, is what makes it
-visible. Readers take the newest committed version, so a writer that fails
-halfway leaves the previous snapshot in force, and rewriting the same
-version (a retried batch) replaces it instead of adding to it. Versions are
-batch numbers, so a retry of batch ``n`` can tell that it already committed.
+A snapshot is a Parquet directory ``<root>/v=<version>`` written by Spark.
+After it is written, its version number is appended to the commit log
+``<root>/_commits`` (a Parquet dataset of one-row files); that append is
+what makes the snapshot visible. Readers take the newest committed version,
+so a writer that fails halfway leaves the previous snapshot in force, and
+rewriting the same version (a retried batch) replaces it instead of adding
+to it. Versions are batch numbers, so a retry of batch ``n`` can tell that
+it already committed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 _PREFIX = "v="
 
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
+def _log_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write committed, ascending."""
-    fs, path = _fs(spark, root)
-    if not fs.exists(path):
+    try:
+        log = spark.read.schema("version long").parquet(_log_path(root))
+        rows = log.select(F.col("version")).distinct().collect()
+    except AnalysisException:
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+    return sorted(r.version for r in rows)
 
 
 def is_committed(spark: SparkSession, root: str, version: int) -> bool:
@@ -45,9 +42,12 @@ def is_committed(spark: SparkSession, root: str, version: int) -> bool:
 
 
 def write_snapshot(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version``, replacing an earlier attempt."""
+    """Write ``df`` as version ``version``, replacing an earlier attempt, and
+    then record the version as committed."""
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(_log_path(root))
     return path
 
 

@@ -3,6 +3,8 @@ partial aggregation and no Python evaluation in the reports."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -16,12 +18,21 @@ from tarmac.sources.raw import read_raw_export, select_flight_columns
 from tarmac.sources.records import read_records
 
 
+def _explained(df, extended: bool) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(extended=extended)
+    return out.getvalue()
+
+
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan, as explain() prints it."""
+    return _explained(df, False)
 
 
 def optimized(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """All plans, the optimized logical plan among them."""
+    return _explained(df, True)
 
 
 @pytest.fixture(scope="module")

@@ -211,3 +211,33 @@ def test_every_line_accounted_once(spark, data_root):
     reasons = {r.reason for r in flight_line_rejects(lines).select("reason").distinct().collect()}
     assert reasons <= {"blank", "short", "bad_month", "bad_flag"}
     assert lines.where(F.col("value").isNull()).count() == 0
+
+
+def test_reports_agree_across_storage_formats(spark, data_root, scratch_dir):
+    """The band and carrier reports of cleaned rows are the same whether the
+    rows are read from Parquet, from the headerless CSV by declared schema,
+    from the CSV as positional text lines, or through the external table."""
+    from tarmac.sources.lines import read_flight_lines
+    from tarmac.sources.records import read_clean_csv
+
+    prefix = os.path.join(scratch_dir, "clean")
+    stored = jobs.clean_job(spark, f"{data_root}/odd/flights_raw.parquet", prefix, "keep_cancelled")
+    from_csv = read_clean_csv(spark, prefix + "_csv")
+    from_text = read_flight_lines(spark, prefix + "_csv", "text")
+    from_table = register_external_table(spark, "clean_flights_for_formats", prefix + "_parquet")
+    bands = as_bag(band_report(stored).collect())
+    carriers = as_bag(carrier_report(stored).collect())
+    for df in (from_csv, from_text, from_table):
+        assert as_bag(band_report(df).collect()) == bands
+        assert as_bag(carrier_report(df).collect()) == carriers
+
+
+def test_band_counts_and_cancellations_add_up(base):
+    """On strictly cleaned rows with 0/1 flags every row is in exactly one
+    band or cancelled."""
+    zero_one = base.where(F.col("cancelled").isin(0, 1))
+    totals = band_report(zero_one).agg(
+        F.sum("flights_low").alias("low"), F.sum("flights_medium").alias("medium"), F.sum("flights_high").alias("high")
+    ).first()
+    cancelled = zero_one.where(F.col("cancelled") == 1).count()
+    assert totals.low + totals.medium + totals.high + cancelled == zero_one.count()
