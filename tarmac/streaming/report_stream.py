@@ -10,6 +10,12 @@ After each micro-batch the complete state, whose size is bounded by the
 number of keys and not by the data, is finished into the report and
 published as a snapshot named after the batch id (see
 :mod:`tarmac.sinks.snapshots`); a replayed batch overwrites its own snapshot.
+
+The state is small, so it is kept in ``state_partitions`` partitions (16 by
+default) rather than one per shuffle partition of the session: every
+micro-batch touches every state partition, and adaptive execution does not
+coalesce stateful shuffles. The number is fixed by the first run of a
+checkpoint; later restarts reuse it.
 """
 
 from __future__ import annotations
@@ -24,7 +30,38 @@ from tarmac.sinks.snapshots import read_snapshot, write_snapshot
 from tarmac.sources.lines import parse_flight_lines
 
 
-def _start(partials: DataFrame, finish, report_root: str, checkpoint: str, available_now: bool, processing_time):
+DEFAULT_STATE_PARTITIONS = 16
+
+
+def start_with_shuffle_partitions(spark: SparkSession, partitions: int | None, start):
+    """Call ``start()`` (which starts a streaming query) with the session's
+    shuffle partitions set to ``partitions``, then restore the setting.
+
+    A streaming query runs on a copy of the session taken when it starts, so
+    the number applies to that query only; other queries of the session keep
+    theirs (queries started concurrently from other threads would see it).
+    """
+    if partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _start(
+    spark: SparkSession,
+    partials: DataFrame,
+    finish,
+    report_root: str,
+    checkpoint: str,
+    available_now: bool,
+    processing_time,
+    state_partitions: int | None,
+):
     def publish(state: DataFrame, batch_id: int) -> None:
         write_snapshot(finish(state), report_root, batch_id)
 
@@ -37,7 +74,7 @@ def _start(partials: DataFrame, finish, report_root: str, checkpoint: str, avail
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_with_shuffle_partitions(spark, state_partitions, writer.start)
 
 
 def start_band_report_stream(
@@ -49,13 +86,16 @@ def start_band_report_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Maintain the band report over typed flight records landing as Parquet."""
     reader = spark.readStream.schema(FLIGHT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     partials = band_cause_partials(reader.parquet(landing_dir))
-    return _start(partials, finish_band_report, report_root, checkpoint, available_now, processing_time)
+    return _start(
+        spark, partials, finish_band_report, report_root, checkpoint, available_now, processing_time, state_partitions
+    )
 
 
 def start_carrier_report_stream(
@@ -67,6 +107,7 @@ def start_carrier_report_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Maintain the carrier report over headerless flight lines landing as
     text files; malformed lines are dropped as by the batch reader."""
@@ -74,7 +115,9 @@ def start_carrier_report_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     partials = carrier_month_partials(parse_flight_lines(reader.text(landing_dir)))
-    return _start(partials, finish_carrier_report, report_root, checkpoint, available_now, processing_time)
+    return _start(
+        spark, partials, finish_carrier_report, report_root, checkpoint, available_now, processing_time, state_partitions
+    )
 
 
 def read_report(spark: SparkSession, report_root: str) -> DataFrame | None:

@@ -139,3 +139,14 @@ def test_upsert_stream_merges_each_micro_batch_once(spark, scratch_dir):
         _run(start_upsert_stream(spark, landing, store, ckpt, "carrier", max_files_per_trigger=1))
     expected = carrier_report(spark.createDataFrame(WAVE_1 + WAVE_2, FLIGHT_SCHEMA))
     assert as_bag(read_stored_report(spark, store).collect()) == as_bag(expected.collect())
+
+
+def test_stream_state_partitions_do_not_leak_into_the_session(spark, scratch_dir):
+    landing, report, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "report", "ckpt"))
+    spark.createDataFrame(WAVE_1, FLIGHT_SCHEMA).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_band_report_stream(spark, landing, report, ckpt, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    _run(query)
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == 3
