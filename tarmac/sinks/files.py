@@ -77,12 +77,24 @@ def write_single_text_file(
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a single-file text output back as (line_no, line), numbered from
-    1 in file order. Meant for report files, whose size is bounded by the
-    number of report rows, not by the input data."""
-    lines = spark.read.text(path).select(
+    1 in file order.
+
+    The numbering is distributed: a line's position inside its read
+    partition comes from its row id, and the offset of each partition is a
+    running sum over the per-partition line counts, a table with one row per
+    input split, which is small by construction and broadcast back. The
+    splits of one file are read in file order, so this is the file's order.
+    """
+    raw = spark.read.text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_id"),
     )
-    w = Window.orderBy("_file", "_pos")
-    return lines.select(F.row_number().over(w).cast("int").alias("line_no"), "line")
+    # The row id carries the partition in its upper bits and the position
+    # inside the partition in its lower 33 bits.
+    local = raw.select("line", "_part", (F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)).alias("_pos"))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_part")
+    return numbered.select((F.col("_offset") + F.col("_pos") + 1).cast("int").alias("line_no"), "line")

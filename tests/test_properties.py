@@ -241,3 +241,20 @@ def test_band_counts_and_cancellations_add_up(base):
     ).first()
     cancelled = zero_one.where(F.col("cancelled") == 1).count()
     assert totals.low + totals.medium + totals.high + cancelled == zero_one.count()
+
+
+def test_line_numbers_follow_the_file_across_many_splits(spark, scratch_dir):
+    # Made-up lines for the test, in a file cut into many small read splits.
+    lines = [f"line {i:05d} " + "x" * (i % 37) for i in range(3000)]
+    with open(os.path.join(scratch_dir, "part-00000.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > 10
+        numbered = read_numbered_lines(spark, scratch_dir).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [r.line for r in numbered] == lines
+    assert [r.line_no for r in numbered] == list(range(1, len(lines) + 1))
