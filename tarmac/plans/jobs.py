@@ -13,7 +13,7 @@ from tarmac.operators.bands import band_report, band_report_ranked, band_report_
 from tarmac.operators.carriers import carrier_report
 from tarmac.operators.cleaning import clean
 from tarmac.operators.scaling import check_percentage, scale_flights
-from tarmac.schema import BAND_KEY, CARRIER_KEY
+from tarmac.schema import BAND_KEY, CARRIER_KEY, SAMPLE_SEED
 from tarmac.session import shared_dir
 from tarmac.sinks.files import write_flight_dataset, write_parquet, write_single_text_file, write_text
 from tarmac.sinks.render import (
@@ -46,7 +46,7 @@ def clean_job(
 
 
 def scale_job(
-    spark: SparkSession, raw_path: str, out_dir: str, pct: int, raw_format: str = "parquet", seed: int = 42
+    spark: SparkSession, raw_path: str, out_dir: str, pct: int, raw_format: str = "parquet", seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """Strictly clean the raw export, then sample (pct <= 100) or replicate
     (pct > 100) it, and store ``flights_sample_<pct>_parquet`` and ``_csv``
