@@ -31,9 +31,10 @@ FIELD_COUNT = len(FLIGHT_COLUMNS)
 # and an integer flag (field 7), each possibly padded with spaces and tabs,
 # and at least nine fields. One regular expression decides this in a single
 # pass over the raw line, before the line is split.
+# Possessive quantifiers (*+, ++) keep the match linear in the line length.
 _EDGE_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in EDGE_WHITESPACE) + "]"
-_PADDED_INT = r"[ \t]*[+-]?[0-9]+[ \t]*"
-WELL_FORMED_LINE = rf"^{_EDGE_CLASS}*{_PADDED_INT},(?:[^,]*,){{6}}{_PADDED_INT},"
+_INT_THEN_BLANKS = r"[+-]?[0-9]++[ \t]*+"
+WELL_FORMED_LINE = rf"^{_EDGE_CLASS}*+{_INT_THEN_BLANKS},(?:[^,]*+,){{6}}[ \t]*+{_INT_THEN_BLANKS},"
 
 # Reasons a line is rejected, in the order they are tested.
 REJECT_REASONS = ("blank", "short", "bad_month", "bad_flag")
