@@ -40,3 +40,20 @@ def test_carrier_report_with_rejects(spark, data_root, scratch_dir):
 def test_scale_rejects_unsupported_size(scratch_dir, capsys):
     assert main(["scale", os.path.join(scratch_dir, "missing"), scratch_dir, "25"]) == 2
     assert "unsupported size" in capsys.readouterr().err
+
+
+def test_remaining_commands_write_their_outputs(spark, data_root, scratch_dir):
+    raw = f"{data_root}/sf0.001/flights_raw.parquet"
+    records = f"{data_root}/sf0.001/flight_records.parquet"
+    out = lambda name: os.path.join(scratch_dir, name)
+    assert main(["band-report-ranked", records, out("ranked"), "--table", "cli_ranked"]) == 0
+    with open(os.path.join(out("ranked"), [n for n in os.listdir(out("ranked")) if n.startswith("part")][0])) as fh:
+        assert fh.readline().startswith("ORIGIN\tMONTH\t")
+    assert main(["scale", raw, out("samples"), "300"]) == 0
+    assert sorted(os.listdir(out("samples"))) == ["flights_sample_300_csv", "flights_sample_300_parquet"]
+    assert main(["raw-band-report", raw, out("raw_band"), out("raw_band_tsv"), "--policy", "keep_cancelled"]) == 0
+    assert os.path.isdir(out("raw_band") + "_parquet") and os.path.isdir(out("raw_band_tsv"))
+    assert main(["raw-carrier-report", raw, out("raw_car"), out("raw_car_lines")]) == 0
+    first = spark.read.text(out("raw_car_lines")).first().value
+    assert "\tVoliTotali:" in first and first.endswith("]")
+    assert main(["preview", "carrier", records]) == 0
