@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.predicates import departure_band, is_late
 from tarmac.operators import bands, carriers
 from tarmac.operators.cleaning import clean
-from tarmac.operators.scaling import check_percentage, replicate_flights, sample_flights, scale_flights
+from tarmac.operators.scaling import check_percentage, replicate_flights, sample_flights
 from tarmac.plans import jobs
 from tarmac.schema import FLIGHT_COLUMNS
 from tarmac.session import scratch_path
@@ -282,8 +282,3 @@ def sampled_band_report(spark: SparkSession, data_dir: str, pct: int = 10) -> Da
     """Timing workload: the band report over a seeded sample of the cleaned
     raw flights."""
     return bands.band_report(sample_flights(clean(raw_rows(spark, data_dir), "strict"), pct))
-
-
-def scaled(spark: SparkSession, data_dir: str, pct: int) -> DataFrame:
-    """The cleaned raw flights scaled to ``pct`` percent, without storing."""
-    return scale_flights(clean(raw_rows(spark, data_dir), "strict"), pct)
