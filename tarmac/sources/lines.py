@@ -36,6 +36,10 @@ _EDGE_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in EDGE_WHITESPACE) + "]"
 _INT_THEN_BLANKS = r"[+-]?[0-9]++[ \t]*+"
 WELL_FORMED_LINE = rf"^{_EDGE_CLASS}*+{_INT_THEN_BLANKS},(?:[^,]*+,){{6}}[ \t]*+{_INT_THEN_BLANKS},"
 
+# Fields past the ninth are ignored, so a line is cut into at most ten
+# pieces: the nine fields and the unread rest.
+_SPLIT_LIMIT = FIELD_COUNT + 1
+
 # Reasons a line is rejected, in the order they are tested.
 REJECT_REASONS = ("blank", "short", "bad_month", "bad_flag")
 
@@ -56,7 +60,7 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
 def _classified(lines: DataFrame) -> DataFrame:
     """Lines with their trimmed fields and the first reason to reject them."""
     stripped = strip_edges("value")
-    fields = F.split(stripped, ",", -1)
+    fields = F.split(stripped, ",", _SPLIT_LIMIT)
     month_text = strip_blanks(F.get(fields, 0))
     flag_text = strip_blanks(F.get(fields, 7))
     reason = (
@@ -83,7 +87,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     are edge-trimmed after the split instead of trimming the whole line.
     """
     kept = lines.where(F.col("value").rlike(WELL_FORMED_LINE))
-    c = kept.select(F.split("value", ",", -1).alias("_fields"))
+    c = kept.select(F.split("value", ",", _SPLIT_LIMIT).alias("_fields"))
     edges = F.lit(EDGE_WHITESPACE)
 
     def field(i: int):
