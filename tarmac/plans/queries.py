@@ -160,7 +160,8 @@ def carrier_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier report from the flight lines, rendered as labelled text
     lines, written and read back, in carrier then origin order."""
     report = carriers.carrier_report(_parse(lines(spark, data_dir)))
-    path = write_text(_carrier_lines(report.orderBy("op_unique_carrier", "origin")), scratch_path(spark, "carrier_lines"), "line")
+    ordered = _carrier_lines(report.orderBy("op_unique_carrier", "origin"))
+    path = write_text(ordered, scratch_path(spark, "carrier_lines"), "line")
     back = spark.read.text(path)
     key = F.split(F.col("value"), "\t", 3)
     return back.orderBy(F.get(key, 0), F.get(key, 1)).select(F.col("value").alias("line"))
@@ -262,7 +263,11 @@ def raw_band_report(spark: SparkSession, data_dir: str, policy: str = "strict")
     """End to end: clean the raw export under ``policy``, store it as Parquet,
     and write the band report as one tab-separated file."""
     return jobs.raw_band_report_job(
-        spark, _path(data_dir, "flights_raw"), scratch_path(spark, "raw_band"), scratch_path(spark, "band_report"), policy
+        spark,
+        _path(data_dir, "flights_raw"),
+        scratch_path(spark, "raw_band"),
+        scratch_path(spark, "band_report"),
+        policy,
     )
 
 

@@ -116,7 +116,14 @@ def start_carrier_report_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     partials = carrier_month_partials(parse_flight_lines(reader.text(landing_dir)))
     return _start(
-        spark, partials, finish_carrier_report, report_root, checkpoint, available_now, processing_time, state_partitions
+        spark,
+        partials,
+        finish_carrier_report,
+        report_root,
+        checkpoint,
+        available_now,
+        processing_time,
+        state_partitions,
     )
 
 
