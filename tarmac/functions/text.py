@@ -31,8 +31,6 @@ FIELD_BLANKS = " \t"
 # before a final line terminator and accept "0\r" as an integer.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# How Spark writes a double outside 1e-3..1e7: sign, one digit, fraction, exponent.
-_EXPONENT_FORM = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -77,26 +75,23 @@ def decimal_text(c: str | Column) -> Column:
     exponent form and always with a fractional part: 12.0, -5.0, 16.1.
 
     Spark writes doubles from 1e-3 up to 1e7 in plain form; outside that range
-    it writes 1.0E7 style, which is expanded here by moving the decimal point.
-    Null stays null.
+    it writes 1.0E7 style (one digit, a fraction, an exponent), which is
+    expanded here by moving the decimal point. Null stays null.
     """
     s = _col(c).cast("string")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _EXPONENT_FORM, i)
-
-    sign, lead, frac = part(1), part(2), part(3)
-    exp = part(4).try_cast("int")
-    # Significant digits without the point; a lone zero fraction is not
-    # significant (1.0E7 has the single digit 1).
-    digits = F.concat(lead, F.when(frac == "0", F.lit("")).otherwise(frac))
+    mantissa = F.substring_index(s, "E", 1)
+    exp = F.substring_index(s, "E", -1).try_cast("int")
+    sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    # Significant digits without sign and point; "1.0E7" has the single digit 1.
+    digits = F.rtrim(F.replace(F.replace(mantissa, F.lit("-"), F.lit("")), F.lit("."), F.lit("")), F.lit("0"))
     n = F.length(digits)
-    big = F.when(
-        exp + 1 >= n,
-        F.concat(sign, digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0")),
-    ).otherwise(F.concat(sign, F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2)))
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    return F.when(s.rlike(_EXPONENT_FORM), F.when(exp >= 0, big).otherwise(small)).otherwise(s)
+    point = exp + 1
+    big = F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))).otherwise(
+        F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))
+    )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    expanded = F.concat(sign, F.when(exp >= 0, big).otherwise(small))
+    return F.when(F.instr(s, "E") > 0, expanded).otherwise(s)
 
 
 def two_decimals(c: str | Column) -> Column:
