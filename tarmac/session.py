@@ -18,15 +18,22 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    A session with a local master and no folder configured gets a private
-    temporary one; on a cluster a missing setting is an error, because a
-    machine-local folder is not visible to the executors.
+    ``spark.checkpoint.dir`` is read from the session; a folder set on the
+    SparkContext is used next. A session with a local master and neither
+    gets a private temporary folder; anywhere else a missing setting is an
+    error, because a machine-local folder is not visible to the executors.
     """
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
+    try:
+        sc = spark.sparkContext
+    except AttributeError:
+        # Spark Connect sessions have no SparkContext.
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
     return sc.getCheckpointDir().rstrip("/")
