@@ -258,3 +258,22 @@ def test_line_numbers_follow_the_file_across_many_splits(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert [r.line for r in numbered] == lines
     assert [r.line_no for r in numbered] == list(range(1, len(lines) + 1))
+
+
+def test_keep_cancelled_only_adds_cancelled_rows(spark, data_root):
+    raw = select_flight_columns(read_raw_export(spark, f"{data_root}/odd/flights_raw.parquet"))
+    strict = as_bag(clean(raw, "strict").collect())
+    kept = as_bag(clean(raw, "keep_cancelled").collect())
+    assert not (strict - kept)
+    added = kept - strict
+    assert added and all(row[7] == 1 for row in added)
+
+
+def test_record_lines_parse_back_to_the_records(spark, data_root):
+    from tarmac.sinks.render import records_to_lines
+    from tarmac.sources.lines import parse_flight_lines
+
+    records = read_records(spark, f"{data_root}/odd/flight_records.parquet")
+    back = as_bag(parse_flight_lines(records_to_lines(records)).collect())
+    expected = as_bag(tuple(None if (i == 8 and v == "") else v for i, v in enumerate(r)) for r in records.collect())
+    assert back == expected
