@@ -53,7 +53,10 @@ def carrier_report_lines(report: DataFrame, labels: tuple[str, ...] = CARRIER_LI
     """
     flights, delayed, dmin, dmax, davg, rate, months = labels
     no_late = F.col("delayed_flights") == 0
-    extreme = lambda c: F.when(no_late, F.lit("0")).otherwise(decimal_text(F.col(c)))
+
+    def extreme(c: str) -> Column:
+        return F.when(no_late, F.lit("0")).otherwise(decimal_text(F.col(c)))
+
     line = F.concat_ws(
         "\t",
         _text(F.col("op_unique_carrier")),
