@@ -161,12 +161,10 @@ def top_cancel_cause(flights: DataFrame) -> DataFrame:
     return partials.groupBy(*BAND_KEY).agg(_top_cause().alias("top_cancel_cause"))
 
 
-def band_report_ranked(flights: DataFrame) -> DataFrame:
-    """The delay-band report as band statistics left-joined to the rank-1
-    cause of each group; equal, row for row, to :func:`band_report`."""
-    stats = band_stats(flights)
+def _join_top_cause(stats: DataFrame, counts: DataFrame) -> DataFrame:
+    """Band statistics left-joined to the rank-1 cause of their group."""
     top = (
-        cause_ranking(flights)
+        rank_causes(counts)
         .where(F.col("rank") == 1)
         .select(*[F.col(k).alias(f"_top_{k}") for k in BAND_KEY], F.col("cancellation_code"))
     )
@@ -179,6 +177,28 @@ def band_report_ranked(flights: DataFrame) -> DataFrame:
     return joined.select(*BAND_STATS_COLUMNS, cause.alias("top_cancel_cause")).select(*BAND_REPORT_COLUMNS)
 
 
+def band_report_ranked(flights: DataFrame) -> DataFrame:
+    """The delay-band report as band statistics left-joined to the rank-1
+    cause of each group; equal, row for row, to :func:`band_report`."""
+    return _join_top_cause(band_stats(flights), cause_counts(flights))
+
+
+def band_report_ranked_from_partials(partials: DataFrame) -> DataFrame:
+    """The ranked-cause report from (origin, month, cause) partial counters
+    (see :func:`band_cause_partials`): the statistics sum the partials over
+    the causes, and the causes are the partial rows that carry one. With the
+    partials stored first, the input is read once for both sides."""
+    stats = (
+        partials.groupBy(*BAND_KEY)
+        .agg(*[F.sum(c).alias(c) for c in COUNTER_COLUMNS])
+        .select(*BAND_KEY, *_band_measures())
+    )
+    counts = partials.where(F.col("cause").isNotNull()).select(
+        *BAND_KEY, F.col("cause").alias("cancellation_code"), F.col("cause_flights").alias("flights")
+    )
+    return _join_top_cause(stats, counts)
+
+
 # The one-scan report in Spark SQL, for running over a named view or table;
 # bind the relation name to :source. It computes the same rows as
 # band_report().

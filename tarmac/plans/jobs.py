@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.bands import band_report, band_report_ranked, band_report_sql
+from tarmac.operators.bands import band_cause_partials, band_report, band_report_ranked_from_partials, band_report_sql
 from tarmac.operators.carriers import carrier_report
 from tarmac.operators.cleaning import clean
 from tarmac.operators.scaling import check_percentage, scale_flights
@@ -77,8 +77,14 @@ def band_report_ranked_job(
     spark: SparkSession, records_location: str, out_path: str, table: str = "flights_ranked_source"
 ) -> DataFrame:
     """The ranked-cause band report read through an external catalog table
-    declared over the Parquet location, written with the upper-case header."""
-    report = _materialized(spark, band_report_ranked(register_external_table(spark, table, records_location)))
+    declared over the Parquet location, written with the upper-case header.
+
+    The per-cause partial counters are computed once and kept; the band
+    statistics and the ranked causes are both derived from them, so the
+    table is scanned once although the report joins two aggregates."""
+    flights = register_external_table(spark, table, records_location)
+    partials = _materialized(spark, band_cause_partials(flights))
+    report = _materialized(spark, band_report_ranked_from_partials(partials))
     write_band_report(spark, report, out_path, BAND_REPORT_HEADER_UPPER)
     return report.orderBy(*BAND_KEY)
 

@@ -277,3 +277,12 @@ def test_record_lines_parse_back_to_the_records(spark, data_root):
     back = as_bag(parse_flight_lines(records_to_lines(records)).collect())
     expected = as_bag(tuple(None if (i == 8 and v == "") else v for i, v in enumerate(r)) for r in records.collect())
     assert back == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ranked_report_from_stored_partials_equals_the_report(spark, data_root, folder):
+    from tarmac.operators.bands import band_cause_partials, band_report_ranked_from_partials
+
+    records = read_records(spark, f"{data_root}/{folder}/flight_records.parquet")
+    partials = band_cause_partials(records).checkpoint()
+    assert as_bag(band_report_ranked_from_partials(partials).collect()) == as_bag(band_report(records).collect())
