@@ -105,7 +105,7 @@ def _full_sets(documents: DataFrame) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's centre of this turn with its members in other groups.
+    """Pairs (a, b) of each bucket's centre of this turn with its members in other groups, whose roots come along.
 
     buckets: bucket, doc_id, n_shingles, and the root of the document's group so far.
     """
@@ -113,15 +113,15 @@ def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
     centres = buckets.groupBy("bucket").agg(F.min(centre).alias("c"), F.min("root").alias("least"), F.max("root").alias("most"))
     centres = centres.where("least <> most").select("bucket", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("n"), F.col("c.root").alias("its_root"))
     alike = F.expr(f"root <> its_root and 100 * least(n_shingles, n) >= {OVERLAP_PCT} * greatest(n_shingles, n)")
-    return buckets.join(centres, "bucket").where(alike).select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    return buckets.join(centres, "bucket").where(alike).select(F.col("centre").alias("a"), F.col("doc_id").alias("b"), F.col("its_root").alias("root_a"), F.col("root").alias("root_b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough."""
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("of_b")), "b")
     both = both.join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("of_a")), "a")
-    common = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("n"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return common.where(f"100 * n >= {OVERLAP_PCT} * (total - n)").select("a", "b")
+    common = both.select(*pairs.columns, F.size(F.array_intersect("of_a", "of_b")).alias("n"), (F.size("of_a") + F.size("of_b")).alias("total"))
+    return common.where(f"100 * n >= {OVERLAP_PCT} * (total - n)").select(*pairs.columns)
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
@@ -137,20 +137,17 @@ def near_copies(documents: DataFrame) -> DataFrame:
     members = buckets.select("doc_id").distinct()
     sets = stored(_full_sets(documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi")), "sets")
 
-    grouped, links, tested, turn = buckets.withColumn("root", F.col("doc_id")), None, None, 0
+    grouped, links, turn = buckets.withColumn("root", F.col("doc_id")), None, 0
     while True:
-        pairs = _candidates(grouped, turn)
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = stored(_confirmed(pairs, sets), "links")
-        if links is not None and found.isEmpty():
-            break
-        tested = pairs if tested is None else tested.union(pairs)
+        found = stored(_confirmed(_candidates(grouped, turn), sets), "links")
         links = found if links is None else links.union(found)
-        roots = components(links)
         if found.isEmpty():
             break
-        grouped = buckets.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        joined = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        grouped = grouped.join(joined.select(F.col("node").alias("root"), F.col("root").alias("now")), "root", "left")
+        grouped = stored(grouped.select("bucket", "doc_id", "n_shingles", F.coalesce("now", "root").alias("root")), "buckets")
         turn += 1
+    roots = components(links)
 
     heads = distinct.select("set_key", "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     heads = stored(heads.select("set_key", F.coalesce("root", "doc_id").alias("component_id")), "groups")

@@ -19,6 +19,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Links that one task handles in passing; more are shuffled.
+FEW_LINKS = 500_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the links (a, b), as rows (node, root): root is the least node reachable.
 
@@ -29,14 +33,17 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
     edges = stored(edges, "links")
+    few = edges.count() <= FEW_LINKS
+    # Rows in one partition are grouped and joined there, without a shuffle.
+    packed = lambda df: df.coalesce(1) if few else df
     state = None
     while True:
-        both = edges.union(edges.select("v", "u"))
+        both = packed(edges.union(edges.select("v", "u")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
         edges = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         handed = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(handed.union(least.select("u", "m")).distinct(), "links")
+        edges = stored(packed(handed.union(least.select("u", "m"))).distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
