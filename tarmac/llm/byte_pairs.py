@@ -38,8 +38,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BLANK = r"\t-\r \x85\xa0  -     　"
 #: White space and what follows it up to the next white space; the split never joins two of these.
 _CHUNKS = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-#: Recently encoded chunks that a worker keeps, and transducer states; further states are made but not kept.
-KEPT_CHUNKS, KEPT_STATES = 300_000, 120_000
+#: Recently encoded chunks that a worker keeps, and states and tested pairs of its transducer; more are made but not kept.
+KEPT_CHUNKS, KEPT_STATES, KEPT_PAIRS = 300_000, 150_000, 300_000
 #: Ids decoded at a time.
 DECODE_STEP = 65_536
 
@@ -56,7 +56,7 @@ class _State:
     def __init__(self, hypotheses: tuple):
         self.hypotheses = hypotheses
         self.arcs: dict[int, tuple[_State, tuple[int, ...]]] = {}
-        self.final = next((done for partial, done, _ in hypotheses if not partial), ())
+        self.final = hypotheses[-1][1]
 
 
 class Transducer:
@@ -66,6 +66,7 @@ class Transducer:
         self.ranks = ranks
         self.prefixes = {token[:k] for token in ranks for k in range(1, len(token))}
         self.parts: dict[bytes, tuple[bytes, bytes] | None] = {}
+        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.start = _State(((b"", (), b""),))
         self.states = {self.start.hypotheses: self.start}
 
@@ -107,22 +108,33 @@ class Transducer:
                 due, right = of_right + 1, self.halves(right)[0]
 
     def _arc(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        reached, whole = [], None
+        reached, whole, last = [], None, bytes((byte,))
+        ranks, prefixes, pairs = self.ranks, self.prefixes, self.pairs
         for partial, done, before in state.hypotheses:
-            grown = partial + bytes((byte,))
-            if whole is None and grown in self.ranks and self.follows(before, grown):
-                whole = (b"", (*done, self.ranks[grown]), grown)
-            if grown in self.prefixes:
+            grown = partial + last
+            if whole is None and grown in ranks:
+                pair = before, grown
+                fits = pairs.get(pair)
+                if fits is None:
+                    fits = self.follows(before, grown)
+                    if len(pairs) < KEPT_PAIRS:
+                        pairs[pair] = fits
+                if fits:
+                    whole = b"", (*done, ranks[grown]), grown
+            if grown in prefixes:
                 reached.append((grown, done, before))
         if whole is None:
             raise ValueError("the vocabulary lacks a single byte")
+        emitted = whole[1]
+        for _, done, _ in reached:
+            while done[: len(emitted)] != emitted:
+                emitted = emitted[:-1]
+        if emitted:
+            agreed = len(emitted)
+            reached = [(partial, done[agreed:], before) for partial, done, before in reached]
+            whole = b"", whole[1][agreed:], whole[2]
         reached.append(whole)
-        agreed = 0
-        least = min(len(done) for _, done, _ in reached)
-        while agreed < least and len({done[agreed] for _, done, _ in reached}) == 1:
-            agreed += 1
-        emitted = whole[1][:agreed]
-        key = tuple((partial, done[agreed:], before) for partial, done, before in reached)
+        key = tuple(reached)
         target = self.states.get(key)
         if target is None:
             target = _State(key)
