@@ -22,9 +22,10 @@ def _col(c: str | Column) -> Column:
 def is_late(cancelled: str | Column = "cancelled", arr_delay: str | Column = "arr_delay") -> Column:
     """True when the flight was not cancelled (any flag but 1) and arrived late.
 
-    A null arrival delay is not late, and the result is never null.
+    A null flag is not 1. A null arrival delay is not late, and the result is
+    never null.
     """
-    cond = (_col(cancelled) != 1) & (_col(arr_delay) > 0)
+    cond = ~_col(cancelled).eqNullSafe(1) & (_col(arr_delay) > 0)
     return F.coalesce(cond, F.lit(False))
 
 

@@ -3,7 +3,6 @@
 from tarmac.operators.bands import (
     band_report,
     band_report_ranked,
-    band_report_sql,
     band_stats,
     cause_counts,
     cause_ranking,
@@ -17,7 +16,6 @@ from tarmac.operators.scaling import replicate_flights, sample_flights, scale_fl
 __all__ = [
     "band_report",
     "band_report_ranked",
-    "band_report_sql",
     "band_stats",
     "carrier_report",
     "cause_counts",

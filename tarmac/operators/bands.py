@@ -171,9 +171,7 @@ def _join_top_cause(stats: DataFrame, counts: DataFrame) -> DataFrame:
     # Null-safe keys: text input may yield a null origin, which is a group too.
     on = [F.col(k).eqNullSafe(F.col(f"_top_{k}")) for k in BAND_KEY]
     joined = stats.join(top, on=on, how="left")
-    cause = F.when(
-        F.col("cancellation_code").isNull() | (F.col("cancellation_code") == ""), F.lit(NO_CAUSE)
-    ).otherwise(F.col("cancellation_code"))
+    cause = F.coalesce("cancellation_code", F.lit(NO_CAUSE))
     return joined.select(*BAND_STATS_COLUMNS, cause.alias("top_cancel_cause")).select(*BAND_REPORT_COLUMNS)
 
 
@@ -197,50 +195,3 @@ def band_report_ranked_from_partials(partials: DataFrame) -> DataFrame:
         *BAND_KEY, F.col("cause").alias("cancellation_code"), F.col("cause_flights").alias("flights")
     )
     return _join_top_cause(stats, counts)
-
-
-# The one-scan report in Spark SQL, for running over a named view or table;
-# bind the relation name to :source. It computes the same rows as
-# band_report().
-BAND_REPORT_SQL = """
-WITH partials AS (
-  SELECT origin, month,
-         CASE WHEN cancelled = 1 AND cancellation_code <> '' THEN cancellation_code END AS cause,
-         count_if(cancelled = 0 AND dep_delay < 15) AS n_low,
-         sum(CASE WHEN cancelled = 0 AND dep_delay > 0 AND dep_delay < 15 THEN dep_delay END) AS dep_sum_low,
-         count(CASE WHEN cancelled = 0 AND dep_delay > 0 AND dep_delay < 15 THEN dep_delay END) AS dep_n_low,
-         sum(CASE WHEN cancelled = 0 AND dep_delay < 15 AND arr_delay > 0 THEN arr_delay END) AS arr_sum_low,
-         count(CASE WHEN cancelled = 0 AND dep_delay < 15 AND arr_delay > 0 THEN arr_delay END) AS arr_n_low,
-         count_if(cancelled = 0 AND dep_delay BETWEEN 15 AND 60) AS n_medium,
-         sum(CASE WHEN cancelled = 0 AND dep_delay BETWEEN 15 AND 60 THEN dep_delay END) AS dep_sum_medium,
-         count(CASE WHEN cancelled = 0 AND dep_delay BETWEEN 15 AND 60 THEN dep_delay END) AS dep_n_medium,
-         sum(CASE WHEN cancelled = 0 AND dep_delay BETWEEN 15 AND 60 AND arr_delay > 0 THEN arr_delay END) AS arr_sum_medium,
-         count(CASE WHEN cancelled = 0 AND dep_delay BETWEEN 15 AND 60 AND arr_delay > 0 THEN arr_delay END) AS arr_n_medium,
-         count_if(cancelled = 0 AND dep_delay > 60) AS n_high,
-         sum(CASE WHEN cancelled = 0 AND dep_delay > 60 THEN dep_delay END) AS dep_sum_high,
-         count(CASE WHEN cancelled = 0 AND dep_delay > 60 THEN dep_delay END) AS dep_n_high,
-         sum(CASE WHEN cancelled = 0 AND dep_delay > 60 AND arr_delay > 0 THEN arr_delay END) AS arr_sum_high,
-         count(CASE WHEN cancelled = 0 AND dep_delay > 60 AND arr_delay > 0 THEN arr_delay END) AS arr_n_high,
-         count_if(cancelled = 1 AND cancellation_code <> '') AS cause_flights
-  FROM IDENTIFIER(:source)
-  GROUP BY origin, month, cause
-)
-SELECT origin, month,
-       CAST(sum(n_low) AS BIGINT) AS flights_low,
-       round(coalesce(try_divide(sum(dep_sum_low), sum(dep_n_low)), 0.0D), 2) AS avg_dep_low,
-       round(coalesce(try_divide(sum(arr_sum_low), sum(arr_n_low)), 0.0D), 2) AS avg_arr_low,
-       CAST(sum(n_medium) AS BIGINT) AS flights_medium,
-       round(coalesce(try_divide(sum(dep_sum_medium), sum(dep_n_medium)), 0.0D), 2) AS avg_dep_medium,
-       round(coalesce(try_divide(sum(arr_sum_medium), sum(arr_n_medium)), 0.0D), 2) AS avg_arr_medium,
-       CAST(sum(n_high) AS BIGINT) AS flights_high,
-       round(coalesce(try_divide(sum(dep_sum_high), sum(dep_n_high)), 0.0D), 2) AS avg_dep_high,
-       round(coalesce(try_divide(sum(arr_sum_high), sum(arr_n_high)), 0.0D), 2) AS avg_arr_high,
-       coalesce(min_by(cause, named_struct('rank_key', -cause_flights, 'code', cause)), 'N/A') AS top_cancel_cause
-FROM partials
-GROUP BY origin, month
-"""
-
-
-def band_report_sql(spark, source: str) -> DataFrame:
-    """Run the one-scan band report over a named view or table."""
-    return spark.sql(BAND_REPORT_SQL, args={"source": source})

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.bands import band_cause_partials, band_report, band_report_ranked_from_partials, band_report_sql
+from tarmac.operators.bands import band_cause_partials, band_report, band_report_ranked_from_partials
 from tarmac.operators.carriers import carrier_report
 from tarmac.operators.cleaning import clean
 from tarmac.operators.scaling import check_percentage, scale_flights
 from tarmac.schema import BAND_KEY, CARRIER_KEY, SAMPLE_SEED
 from tarmac.session import shared_dir
-from tarmac.sinks.files import write_flight_dataset, write_parquet, write_single_text_file, write_text
+from tarmac.sinks.files import write_csv, write_flight_dataset, write_parquet, write_single_text_file, write_text
 from tarmac.sinks.render import (
     BAND_REPORT_HEADER,
     BAND_REPORT_HEADER_UPPER,
@@ -68,7 +68,7 @@ def band_report_job(spark: SparkSession, records_path: str, out_path: str, view:
     """The one-scan band report over Parquet records queried through a named
     view, written as one tab-separated file with a header."""
     register_view(read_records(spark, records_path), view)
-    report = _materialized(spark, band_report_sql(spark, view))
+    report = _materialized(spark, band_report(spark.table(view)))
     write_band_report(spark, report, out_path)
     return report.orderBy(*BAND_KEY)
 
@@ -111,10 +111,11 @@ def carrier_report_job(
 def raw_band_report_job(
     spark: SparkSession, raw_path: str, prefix: str, out_path: str, policy: str = "strict", raw_format: str = "parquet"
 ) -> DataFrame:
-    """Clean the raw export under ``policy``, store it, and write the band
-    report of the stored Parquet rows as one tab-separated file."""
-    cleaned = clean_job(spark, raw_path, prefix, policy, raw_format)
-    report = _materialized(spark, band_report(cleaned))
+    """Clean the raw export under ``policy``, store it as ``<prefix>_parquet``,
+    and write the band report of the stored rows as one tab-separated file."""
+    cleaned = clean(select_flight_columns(read_raw_export(spark, raw_path, raw_format)), policy)
+    write_parquet(cleaned, f"{prefix}_parquet")
+    report = _materialized(spark, band_report(read_records(spark, f"{prefix}_parquet")))
     write_band_report(spark, report, out_path)
     return report.orderBy(*BAND_KEY)
 
@@ -122,7 +123,8 @@ def raw_band_report_job(
 def raw_carrier_report_job(
     spark: SparkSession, raw_path: str, prefix: str, out_path: str, raw_format: str = "parquet"
 ) -> DataFrame:
-    """Strictly clean the raw export, store it, and build the carrier report
-    from the stored headerless text read by position."""
-    clean_job(spark, raw_path, prefix, "strict", raw_format)
+    """Strictly clean the raw export, store it as headerless text in
+    ``<prefix>_csv``, and build the carrier report from that text."""
+    cleaned = clean(select_flight_columns(read_raw_export(spark, raw_path, raw_format)), "strict")
+    write_csv(cleaned, f"{prefix}_csv")
     return carrier_report_job(spark, f"{prefix}_csv", out_path, "text")

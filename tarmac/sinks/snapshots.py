@@ -1,13 +1,13 @@
 """Versioned snapshots of a small stored table, such as a maintained report.
 
-A snapshot is a Parquet directory ``<root>/v=<version>`` written by Spark.
-After it is written, its version number is appended to the commit log
-``<root>/_commits`` (a Parquet dataset of one-row files); that append is
-what makes the snapshot visible. Readers take the newest committed version,
-so a writer that fails halfway leaves the previous snapshot in force, and
-rewriting the same version (a retried batch) replaces it instead of adding
-to it. Versions are batch numbers, so a retry of batch ``n`` can tell that
-it already committed.
+Each write makes the next version visible by one row in the commit log
+``<root>/_commits``: the version and the batch that it took in. Readers take the
+newest committed version, so a writer that fails halfway leaves the previous
+snapshot in force, and its next attempt writes the same version again.
+
+Snapshots take turns in KEPT_SNAPSHOTS folders ``<root>/slot=<k>``, so a store
+stays small however many batches it has seen. A reader has that many further
+writes' time to finish with a snapshot.
 """
 
 from __future__ import annotations
@@ -16,45 +16,48 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PREFIX = "v="
+KEPT_SNAPSHOTS = 3
 
 
 def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
+    return f"{root.rstrip('/')}/slot={version % KEPT_SNAPSHOTS}"
 
 
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_commits"
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write committed, ascending."""
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        log = spark.read.schema("version long").parquet(_log_path(root))
-        rows = log.select(F.col("version")).distinct().collect()
+        return spark.read.schema("version long, batch long").parquet(f"{root.rstrip('/')}/_commits")
     except AnalysisException:
-        return []
-    return sorted(r.version for r in rows)
+        return None
+
+
+def has_batch(spark: SparkSession, root: str, batch: int) -> bool:
+    """Whether a committed version took in this batch."""
+    log = _log(spark, root)
+    return log is not None and not log.where(F.col("batch") == batch).isEmpty()
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The newest committed version, or None."""
+    log = _log(spark, root)
+    return None if log is None else log.agg(F.max("version")).first()[0]
 
 
-def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    return version in committed_versions(spark, root)
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write a version without making it visible."""
+    df.write.mode("overwrite").parquet(version_path(root, version))
 
 
-def write_snapshot(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version``, replacing an earlier attempt, and
-    then record the version as committed."""
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(_log_path(root))
-    return path
+def commit(spark: SparkSession, root: str, version: int, batch: int) -> None:
+    """Make a written version the newest one."""
+    row = spark.createDataFrame([(version, batch)], "version long, batch long")
+    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits")
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest committed version (below ``before`` when given), or None."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+def write_snapshot(df: DataFrame, root: str, batch: int) -> None:
+    """Write ``df`` as the next version and commit it; a batch written before is written anew."""
+    version = (latest_version(df.sparkSession, root) or 0) + 1
+    write_version(df, root, version)
+    commit(df.sparkSession, root, version, batch)
 
 
 def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:

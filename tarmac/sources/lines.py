@@ -118,7 +118,9 @@ def flight_line_rejects(lines: DataFrame) -> DataFrame:
     line exactly once (a line has a reason exactly when it fails
     ``WELL_FORMED_LINE``), so malformed input can be kept in quarantine.
     """
-    return _classified(lines).where(F.col("reason").isNotNull()).select("value", "reason")
+    # Most lines are well formed and need no look at their fields.
+    malformed = lines.where(~F.coalesce(F.col("value").rlike(WELL_FORMED_LINE), F.lit(False)))
+    return _classified(malformed).where(F.col("reason").isNotNull()).select("value", "reason")
 
 
 def read_flight_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:

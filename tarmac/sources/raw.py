@@ -27,14 +27,21 @@ def read_raw_export(spark: SparkSession, path: str, fmt: str = "parquet", infer_
 
 
 def _typed(name: str, source_type: str, target: str) -> Column:
+    """The column in its declared type; a value that does not fit fails the job."""
     c = F.col(name)
+    if source_type == target:
+        return c
+    cast = _cast(c, source_type, target)
+    message = F.concat(F.lit(f"{name} holds a value that is no {target}: "), c.cast("string"))
+    return F.when(c.isNotNull() & cast.isNull(), F.raise_error(message)).otherwise(cast)
+
+
+def _cast(c: Column, source_type: str, target: str) -> Column:
     if target == "int" and source_type in ("string", "double", "float"):
         # Whole numbers may be stored as doubles (flight numbers) or as text
         # such as "12.0": go through double, keep only whole values.
         d = c.try_cast("double")
         return F.when(d == F.floor(d), d.try_cast("int"))
-    if source_type == target:
-        return c
     return c.try_cast(target)
 
 
@@ -42,7 +49,9 @@ def select_flight_columns(raw: DataFrame) -> DataFrame:
     """Keep the nine flight columns, in order, cast to the declared types.
 
     Values are otherwise untouched: strings keep their case, white space and
-    empty values, nulls stay null, and no row is removed. Columns are matched
+    empty values, nulls stay null, and no row is removed. A value that does not
+    fit its type, such as a word for a month, raises an error, so that cleaning
+    never takes it for a missing one. Columns are matched
     by name, so extra columns and any column order in the export are fine.
     """
     types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}

@@ -27,11 +27,13 @@ def register_view(df: DataFrame, name: str) -> str:
 def register_external_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Declare ``name`` as an external Parquet table over ``location``.
 
-    Any earlier definition of the name is dropped first; because the table
-    is external, dropping it removes only the catalog entry and leaves the
-    data files in place. The table carries the declared nine-column schema,
+    An earlier external table of the name is dropped first, which removes only
+    the catalog entry and leaves its data files in place. A managed table owns
+    its files, so one of this name is an error and stays as it is. The table carries the declared nine-column schema,
     which is applied when the files are read.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another name or drop it first")
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
     spark.catalog.createTable(name, path=location, source="parquet", schema=FLIGHT_SCHEMA)
     return spark.table(name)

@@ -23,6 +23,7 @@ from tarmac.operators.cleaning import clean
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from tarmac.sinks.files import write_csv
 from tarmac.sources.raw import select_flight_columns
+from tarmac.streaming.owner import start_owned
 
 
 def _batch_path(store: str, batch_id: int) -> str:
@@ -48,7 +49,9 @@ def start_clean_stream(
     ``schema`` is the raw export's schema (file streams need it up front).
     With ``available_now`` the query processes what has landed, in as many
     micro-batches as ``max_files_per_trigger`` implies, and stops; otherwise
-    it runs on a ``processing_time`` trigger until stopped.
+    it runs on a ``processing_time`` trigger until stopped. A CSV file whose
+    header differs from the schema, in order too, fails the stream. A store
+    that another checkpoint filled is an error and stays as it is.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -56,7 +59,7 @@ def start_clean_stream(
     if fmt == "parquet":
         raw = reader.parquet(landing_dir)
     elif fmt == "csv":
-        raw = reader.option("header", True).csv(landing_dir)
+        raw = reader.option("header", True).option("enforceSchema", False).csv(landing_dir)
     else:
         raise ValueError(f"unsupported landing format {fmt!r}")
     cleaned = clean(select_flight_columns(raw), policy)
@@ -72,7 +75,7 @@ def start_clean_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_owned(spark, parquet_store, checkpoint, writer.start)
 
 
 def read_clean_store(spark: SparkSession, parquet_store: str) -> DataFrame:

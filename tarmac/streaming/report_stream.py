@@ -8,8 +8,8 @@ and progress live in the checkpoint folder and survive restarts.
 
 After each micro-batch the complete state, whose size is bounded by the
 number of keys and not by the data, is finished into the report and
-published as a snapshot named after the batch id (see
-:mod:`tarmac.sinks.snapshots`); a replayed batch overwrites its own snapshot.
+published as the next snapshot (see :mod:`tarmac.sinks.snapshots`). It always
+holds everything seen so far, so a replayed batch changes nothing.
 
 The state is small, so it is kept in ``state_partitions`` partitions (16 by
 default) rather than one per shuffle partition of the session: every
@@ -28,6 +28,7 @@ from tarmac.operators.carriers import carrier_month_partials, finish_carrier_rep
 from tarmac.schema import FLIGHT_SCHEMA
 from tarmac.sinks.snapshots import read_snapshot, write_snapshot
 from tarmac.sources.lines import parse_flight_lines
+from tarmac.streaming.owner import start_owned
 
 
 DEFAULT_STATE_PARTITIONS = 16
@@ -74,7 +75,7 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return start_with_shuffle_partitions(spark, state_partitions, writer.start)
+    return start_owned(spark, report_root, checkpoint, lambda: start_with_shuffle_partitions(spark, state_partitions, writer.start))
 
 
 def start_band_report_stream(

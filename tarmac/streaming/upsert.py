@@ -4,17 +4,18 @@ A store holds two snapshot series (see :mod:`tarmac.sinks.snapshots`):
 ``partials`` with the report's additive counters per fine key, and
 ``report`` with the finished report. Merging batch ``n``:
 
-1. if report version ``n`` is committed, the batch was merged before and is
+1. if the report's commit log names batch ``n``, it was merged before and is
    skipped, so a retry after a failure never counts it twice;
 2. the batch is reduced to partial counters (one map-side-combined
-   aggregate) and merged by key with the newest committed partials before
-   ``n``: a union and a re-aggregation on the report key, whose input is
+   aggregate) and merged by key with the partials of the newest committed
+   report: a union and a re-aggregation on the report key, whose input is
    bounded by the number of keys, not by the history of the data;
-3. partials ``n`` and then report ``n`` are written; report ``n`` becoming
-   visible is the commit.
+3. the next version of the partials and then of the report is written; the
+   report's commit, which records the batch, makes both count.
 
 Touched keys get new totals and new keys are inserted; untouched keys keep
-their counters, so their report rows are unchanged. Batch ids must grow.
+their counters, so their report rows are unchanged. Batches may
+arrive in any order.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators.bands import band_cause_partials, finish_band_report, merge_band_partials
 from tarmac.operators.carriers import carrier_month_partials, finish_carrier_report, merge_carrier_partials
 from tarmac.schema import FLIGHT_SCHEMA
-from tarmac.sinks.snapshots import is_committed, latest_version, read_snapshot, write_snapshot
+from tarmac.sinks.snapshots import commit, has_batch, latest_version, read_snapshot, version_path, write_version
+from tarmac.streaming.owner import start_owned
 
 
 def _merge(
@@ -40,14 +42,16 @@ def _merge(
     finish: Callable[[DataFrame], DataFrame],
 ) -> bool:
     partial_root, report_root = f"{store.rstrip('/')}/partials", f"{store.rstrip('/')}/report"
-    if is_committed(spark, report_root, batch_id):
+    if has_batch(spark, report_root, batch_id):
         return False
     fresh = partials_of(batch)
-    previous = latest_version(spark, partial_root, before=batch_id)
+    previous = latest_version(spark, report_root)
     if previous is not None:
         fresh = merge(read_snapshot(spark, partial_root, previous).unionByName(fresh))
-    write_snapshot(fresh, partial_root, batch_id)
-    write_snapshot(finish(read_snapshot(spark, partial_root, batch_id)), report_root, batch_id)
+    version = (previous or 0) + 1
+    write_version(fresh, partial_root, version)
+    write_version(finish(spark.read.parquet(version_path(partial_root, version))), report_root, version)
+    commit(spark, report_root, version, batch_id)
     return True
 
 
@@ -92,4 +96,4 @@ def start_upsert_stream(
     ).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_owned(spark, store, checkpoint, writer.start)

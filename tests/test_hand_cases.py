@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.operators.bands import band_report, band_report_ranked, band_report_sql, band_stats, cause_ranking
+from tarmac.operators.bands import band_report, band_report_ranked, band_stats, cause_ranking
 from tarmac.operators.carriers import carrier_report
 from tarmac.operators.cleaning import clean
 from tarmac.schema import FLIGHT_SCHEMA
@@ -108,9 +108,9 @@ def test_band_report_keep_cancelled(flights):
     assert _band_rows(band_report_ranked(kept)) == KEEP_CANCELLED_BANDS
 
 
-def test_band_report_sql_over_view(spark, flights):
+def test_band_report_over_view(spark, flights):
     register_view(clean(flights, "keep_cancelled"), "hand_flights")
-    assert _band_rows(band_report_sql(spark, "hand_flights")) == KEEP_CANCELLED_BANDS
+    assert _band_rows(band_report(spark.table("hand_flights"))) == KEEP_CANCELLED_BANDS
 
 
 def test_band_report_strict(flights):

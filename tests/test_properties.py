@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_bag, assert_same_bag
-from tarmac.operators.bands import band_report, band_report_ranked, band_report_sql
+from tarmac.operators.bands import band_report, band_report_ranked
 from tarmac.operators.carriers import carrier_report
 from tarmac.operators.cleaning import clean
 from tarmac.operators.scaling import check_percentage, replicate_flights, sample_flights, scale_flights
@@ -112,7 +112,7 @@ def test_three_band_plans_agree(spark, data_root, folder):
     one = as_bag(band_report(records).collect())
     assert as_bag(band_report_ranked(records).collect()) == one
     register_view(records, "flights_for_equivalence")
-    assert as_bag(band_report_sql(spark, "flights_for_equivalence").collect()) == one
+    assert as_bag(band_report(spark.table("flights_for_equivalence")).collect()) == one
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):
