@@ -10,9 +10,10 @@ keeps its least hash, and an empty bin borrows from a bin that a fixed random
 order names (optimal densification). Documents that agree on a whole band of
 the signature share a bucket. A bucket links its members to one centre only, so
 its candidate pairs grow with its size and not with its square, and every
-candidate is confirmed on the full sets. Buckets whose members are still in
-different groups get another centre each turn, until a turn finds no new link.
-A linked pair shares about eleven buckets, each with centres of its own.
+candidate is confirmed on the full sets, once. A centre then leaves its bucket,
+and buckets whose members are still in different groups get another one each
+turn, until a turn finds no new link. A linked pair shares about eleven buckets,
+each with centres of its own after the first turn.
 
 Texts without a word have an empty set and are linked with nothing. Texts of one
 to four words have their whole sequence as the only element.
@@ -104,16 +105,26 @@ def _full_sets(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(full, "doc_id long, runs array<long>")
 
 
-def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's centre of this turn with its members in other groups, whose roots come along.
+def _drawn(buckets: DataFrame, turn: int) -> DataFrame:
+    """The rows of buckets with members in different groups, each with the bucket's centre of this turn.
 
-    buckets: bucket, doc_id, n_shingles, and the root of the document's group so far.
+    buckets: bucket, doc_id, n_shingles, and the root of the document's group so
+    far. All buckets of the first turn draw by one order, so that a large group
+    gathers around few centres; later each bucket has an order of its own.
     """
-    centre = F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)).alias("draw"), "doc_id", "n_shingles", "root")
+    draw = F.xxhash64("doc_id", "bucket") if turn else F.xxhash64("doc_id")
+    centre = F.struct(draw.alias("draw"), "doc_id", "n_shingles", "root")
     centres = buckets.groupBy("bucket").agg(F.min(centre).alias("c"), F.min("root").alias("least"), F.max("root").alias("most"))
     centres = centres.where("least <> most").select("bucket", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("n"), F.col("c.root").alias("its_root"))
+    return buckets.join(centres, "bucket")
+
+
+def _candidates(drawn: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of each centre with the members in other groups, and the roots of both."""
     alike = F.expr(f"root <> its_root and 100 * least(n_shingles, n) >= {OVERLAP_PCT} * greatest(n_shingles, n)")
-    return buckets.join(centres, "bucket").where(alike).select(F.col("centre").alias("a"), F.col("doc_id").alias("b"), F.col("its_root").alias("root_a"), F.col("root").alias("root_b")).distinct()
+    member, centre = F.struct("doc_id", "root"), F.struct(F.col("centre").alias("doc_id"), F.col("its_root").alias("root"))
+    pairs = drawn.where(alike).select(F.least(member, centre).alias("a"), F.greatest(member, centre).alias("b"))
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -137,15 +148,20 @@ def near_copies(documents: DataFrame) -> DataFrame:
     members = buckets.select("doc_id").distinct()
     sets = stored(_full_sets(documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi")), "sets")
 
-    grouped, links, turn = buckets.withColumn("root", F.col("doc_id")), None, 0
+    grouped, tested, links, turn = buckets.withColumn("root", F.col("doc_id")), None, None, 0
     while True:
-        found = stored(_confirmed(_candidates(grouped, turn), sets), "links")
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
+        drawn = stored(_drawn(grouped, turn), "drawn")
+        pairs = _candidates(drawn)
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs, "pairs")
+        tested = tested.union(pairs.select("a", "b")) if tested else pairs.select("a", "b")
+        found = stored(_confirmed(pairs, sets), "links")
+        links = links.union(found) if links else found
+        if turn and found.isEmpty():
             break
         joined = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        grouped = grouped.join(joined.select(F.col("node").alias("root"), F.col("root").alias("now")), "root", "left")
-        grouped = stored(grouped.select("bucket", "doc_id", "n_shingles", F.coalesce("now", "root").alias("root")), "buckets")
+        # A centre has met its whole bucket and leaves it.
+        grouped = drawn.where("doc_id <> centre").join(joined.select(F.col("node").alias("root"), F.col("root").alias("now")), "root", "left")
+        grouped = grouped.select("bucket", "doc_id", "n_shingles", F.coalesce("now", "root").alias("root"))
         turn += 1
     roots = components(links)
 
