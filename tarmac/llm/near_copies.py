@@ -8,12 +8,16 @@ Equal sets are put together first. One hash for each run then gives a MinHash
 signature by one-permutation hashing: the hash range is cut into bins, each bin
 keeps its least hash, and an empty bin borrows from a bin that a fixed random
 order names (optimal densification). Documents that agree on a whole band of
-the signature share a bucket. A bucket links its members to one centre only, so
-its candidate pairs grow with its size and not with its square, and every
-candidate is confirmed on the full sets, once. A centre then leaves its bucket,
-and buckets whose members are still in different groups get another one each
-turn, until a turn finds no new link. A linked pair shares about eleven buckets,
-each with centres of its own after the first turn.
+the signature share a bucket.
+
+A bucket links its members to one centre only, so its candidate pairs grow with
+its size and not with its square. Runs that no other document holds bound what a
+document can share: they rule out most pairs before their sets are compared, and
+the member with the fewest of them, which is mostly the text that the others were
+copied from, is the centre. Turns with other centres follow while they find
+links. At last all pairs that share a bucket, are in different groups and are not
+ruled out are compared, so no such link is lost. Where very many documents come
+close to the least overlap without reaching it, this step is the costly one.
 
 Texts without a word have an empty set and are linked with nothing. Texts of one
 to four words have their whole sequence as the only element.
@@ -25,7 +29,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import components, stored
@@ -62,6 +66,11 @@ def _whole(hashes: np.ndarray) -> np.ndarray:
     return np.frombuffer(blake2b(hashes.tobytes(), digest_size=8).digest(), np.uint64)
 
 
+def _key(runs: np.ndarray) -> bytes | None:
+    """128 bits that name a set; null if it is empty."""
+    return blake2b(runs.tobytes(), digest_size=16).digest() if len(runs) else None
+
+
 def _bands(own: np.ndarray) -> np.ndarray:
     """The bucket keys of a non-empty set."""
     bins = ((own >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)
@@ -86,7 +95,7 @@ def signatures(documents: DataFrame) -> DataFrame:
     def signed(batches):
         for part in slices(batches):
             sets = _sets(part)
-            keys = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            keys = [_key(s) for s in sets]
             bands = [_bands(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -100,31 +109,55 @@ def _full_sets(documents: DataFrame) -> DataFrame:
     def full(batches):
         for part in slices(batches):
             sets = [s.view(np.int64) for s in _sets(part)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "runs"])
+            keys = [_key(s) for s in sets]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(keys, pa.binary()), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "set_key", "runs"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(full, "doc_id long, set_key binary, runs array<long>")
+
+
+def _own_runs(sets: DataFrame) -> DataFrame:
+    """Per set (set_key) the number of its runs that no other set holds; sets without any are absent."""
+    runs = sets.select("set_key", F.explode("runs").alias("run"))
+    holders = runs.groupBy("run").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
+    return holders.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("own"))
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(full, "doc_id long, runs array<long>")
 
+def _may_link(a: str, b: str) -> Column:
+    """Whether two members could overlap enough, sharing at most what each has in common with any other set."""
+    most = f"least({a}.common, {b}.common)"
+    return F.expr(f"{a}.root <> {b}.root and 100 * {most} >= {OVERLAP_PCT} * ({a}.n_shingles + {b}.n_shingles - {most})")
 
-def _drawn(buckets: DataFrame, turn: int) -> DataFrame:
-    """The rows of buckets with members in different groups, each with the bucket's centre of this turn.
 
-    buckets: bucket, doc_id, n_shingles, and the root of the document's group so
-    far. All buckets of the first turn draw by one order, so that a large group
-    gathers around few centres; later each bucket has an order of its own.
+def _pairs(met: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of the members x and y, and the roots of both."""
+    x, y = F.struct("x.doc_id", "x.root"), F.struct("y.doc_id", "y.root")
+    pairs = met.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b"))
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The rows (bucket, x) of buckets with members in different groups."""
+    rows = members.select(F.explode("bands").alias("bucket"), F.struct("doc_id", "n_shingles", "common", "root", "bands").alias("x"))
+    spread = rows.groupBy("bucket").agg(F.min("x.root").alias("least"), F.max("x.root").alias("most"))
+    return rows.join(spread.where("least <> most").select("bucket"), "bucket")
+
+
+def _stars(members: DataFrame, turn: int) -> DataFrame:
+    """Candidates of each bucket's centre with the members in other groups.
+
+    In the first turn the centre has the smallest share of runs of its own; later each bucket draws one.
     """
-    draw = F.xxhash64("doc_id", "bucket") if turn else F.xxhash64("doc_id")
-    centre = F.struct(draw.alias("draw"), "doc_id", "n_shingles", "root")
-    centres = buckets.groupBy("bucket").agg(F.min(centre).alias("c"), F.min("root").alias("least"), F.max("root").alias("most"))
-    centres = centres.where("least <> most").select("bucket", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("n"), F.col("c.root").alias("its_root"))
-    return buckets.join(centres, "bucket")
+    rows = members.select(F.explode("bands").alias("bucket"), F.struct("doc_id", "n_shingles", "common", "root").alias("x"))
+    order = F.xxhash64("x.doc_id", "bucket", F.lit(turn)) if turn else -F.col("x.common") / F.col("x.n_shingles")
+    centres = rows.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "x")).alias("c")).select("bucket", F.col("c.x").alias("y"))
+    return _pairs(rows.join(centres, "bucket").where(_may_link("x", "y"))).distinct()
 
 
-def _candidates(drawn: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of each centre with the members in other groups, and the roots of both."""
-    alike = F.expr(f"root <> its_root and 100 * least(n_shingles, n) >= {OVERLAP_PCT} * greatest(n_shingles, n)")
-    member, centre = F.struct("doc_id", "root"), F.struct(F.col("centre").alias("doc_id"), F.col("its_root").alias("root"))
-    pairs = drawn.where(alike).select(F.least(member, centre).alias("a"), F.greatest(member, centre).alias("b"))
-    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b")).distinct()
+def _remaining(members: DataFrame) -> DataFrame:
+    """All candidates between groups, each from the first bucket that both members share."""
+    rows = stored(_mixed(members), "mixed_buckets")
+    met = rows.join(rows.withColumnRenamed("x", "y"), "bucket").where("x.doc_id < y.doc_id").where(_may_link("x", "y"))
+    return _pairs(met.where("bucket = array_min(array_intersect(x.bands, y.bands))"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -142,26 +175,29 @@ def near_copies(documents: DataFrame) -> DataFrame:
     distinct = filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d"), F.first("bands").alias("bands"))
     distinct = stored(distinct.select("set_key", "d.doc_id", "d.n_shingles", "bands"), "distinct_sets")
 
-    buckets = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = distinct.select("set_key", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    buckets = stored(buckets.join(shared, "bucket"), "buckets")
-    members = buckets.select("doc_id").distinct()
-    sets = stored(_full_sets(documents.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id", "left_semi")), "sets")
+    shared = buckets.join(shared, "bucket").groupBy("set_key").agg(F.collect_list("bucket").alias("bands"))
+    members = stored(distinct.drop("bands").join(shared, "set_key"), "members")
+    sets = stored(_full_sets(documents.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id"), "doc_id", "left_semi")), "sets")
+
+    # Sets with too many runs of their own are linked with nothing.
+    members = members.join(_own_runs(sets), "set_key", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)"))
+    members = stored(members.where(f"100 * common >= {OVERLAP_PCT} * n_shingles").drop("own", "set_key").withColumn("root", F.col("doc_id")), "members")
+    sets = stored(sets.join(members.select("doc_id"), "doc_id", "left_semi").select("doc_id", "runs"), "sets")
 
-    grouped, tested, links, turn = buckets.withColumn("root", F.col("doc_id")), None, None, 0
+    grouped, links, turn, last = members, None, 0, False
     while True:
-        drawn = stored(_drawn(grouped, turn), "drawn")
-        pairs = _candidates(drawn)
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs, "pairs")
-        tested = tested.union(pairs.select("a", "b")) if tested else pairs.select("a", "b")
+        pairs = stored(_remaining(grouped) if last else _stars(grouped, turn), "pairs")
         found = stored(_confirmed(pairs, sets), "links")
         links = links.union(found) if links else found
-        if turn and found.isEmpty():
+        if last:
             break
-        joined = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        # A centre has met its whole bucket and leaves it.
-        grouped = drawn.where("doc_id <> centre").join(joined.select(F.col("node").alias("root"), F.col("root").alias("now")), "root", "left")
-        grouped = grouped.select("bucket", "doc_id", "n_shingles", F.coalesce("now", "root").alias("root"))
+        last = found.isEmpty()
+        if not last:
+            joined = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+            grouped = grouped.join(joined.select(F.col("node").alias("root"), F.col("root").alias("now")), "root", "left")
+            grouped = stored(grouped.withColumn("root", F.coalesce("now", "root")).drop("now"), "grouped")
         turn += 1
     roots = components(links)
 
