@@ -15,6 +15,10 @@ from tarmac.llm.queries import rank_file, table
 from tarmac.llm.tables import stored
 
 
+#: Percentage of shared runs of words from which documents are copies for training.
+COPY_OVERLAP_PCT = 80
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a sentence that the labelled documents show to be toxic go."""
     weights = toxicity.learn(docs, table(spark, data_dir, "labels"))
@@ -23,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies stays."""
-    return docs.join(near_copies(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(near_copies(docs, COPY_OVERLAP_PCT).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

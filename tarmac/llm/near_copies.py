@@ -1,8 +1,8 @@
 """Documents that are near copies of each other.
 
 A document is the set of its distinct runs of five words. Two documents are
-linked if their sets overlap by at least 85 percent of their union, and groups
-are the connected components of these links.
+linked if their sets overlap by at least a given percentage of their union, and
+groups are the connected components of these links.
 
 Equal sets are put together first. One hash for each run then gives a MinHash
 signature by one-permutation hashing: the hash range is cut into bins, each bin
@@ -25,6 +25,8 @@ to four words have their whole sequence as the only element.
 
 from __future__ import annotations
 
+import math
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -36,13 +38,24 @@ from tarmac.llm.tables import components, stored
 from tarmac.llm.words import LOWER, Words, mix, slices, utf8
 
 RUN = 5
-#: Least overlap, in percent of the union.
+#: Least overlap if none is given, in percent of the union.
 OVERLAP_PCT = 85
-#: A pair at the least overlap shares no bucket with a chance of about one in a million.
-BANDS, ROWS = 30, 6
-BINS = BANDS * ROWS
+#: Bins of a band, and the chance that a pair at the least overlap shares no bucket.
+ROWS, MISSED = 6, 1e-6
 
-_BORROW = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
+
+def band_count(overlap_pct: int) -> int:
+    """The fewest bands with which a pair at this overlap is missed no more often than MISSED."""
+    if not 0 < overlap_pct <= 100:
+        raise ValueError(f"the least overlap must be above 0 and at most 100 percent, not {overlap_pct}")
+    agree = (overlap_pct / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+
+
+@cache
+def _borrow(bins: int) -> np.ndarray:
+    """For each bin the order in which it asks the others for a hash."""
+    return np.array([np.random.default_rng(i).permutation(bins) for i in range(bins)])
 
 
 def _sets(part: pa.RecordBatch) -> list[np.ndarray]:
@@ -71,32 +84,34 @@ def _key(runs: np.ndarray) -> bytes | None:
     return blake2b(runs.tobytes(), digest_size=16).digest() if len(runs) else None
 
 
-def _bands(own: np.ndarray) -> np.ndarray:
-    """The bucket keys of a non-empty set."""
-    bins = ((own >> np.uint64(32)) * np.uint64(BINS)) >> np.uint64(32)
-    start = np.flatnonzero(np.diff(bins, prepend=np.uint64(BINS)))
-    filled = np.zeros(BINS, bool)
-    least = np.zeros(BINS, np.uint64)
+def _bands(own: np.ndarray, n_bands: int) -> np.ndarray:
+    """The bucket keys of a non-empty set, one for each band."""
+    n_bins = n_bands * ROWS
+    bins = ((own >> np.uint64(32)) * np.uint64(n_bins)) >> np.uint64(32)
+    start = np.flatnonzero(np.diff(bins, prepend=np.uint64(n_bins)))
+    filled = np.zeros(n_bins, bool)
+    least = np.zeros(n_bins, np.uint64)
     used = bins[start].astype(np.int64)
     filled[used], least[used] = True, own[start]
     empty = np.flatnonzero(~filled)
     if len(empty):
-        order = _BORROW[empty]
+        order = _borrow(n_bins)[empty]
         least[empty] = least[order[np.arange(len(empty)), filled[order].argmax(1)]]
-    key = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
+    key = np.arange(n_bands, dtype=np.uint64)
+    for column in least.reshape(n_bands, ROWS).T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
     return key.view(np.int64)
 
 
-def signatures(documents: DataFrame) -> DataFrame:
+def signatures(documents: DataFrame, overlap_pct: int = OVERLAP_PCT) -> DataFrame:
     """Per document the size of its set, a 128-bit key of the set (null if empty) and its bucket keys."""
+    n_bands = band_count(overlap_pct)
 
     def signed(batches):
         for part in slices(batches):
             sets = _sets(part)
             keys = [_key(s) for s in sets]
-            bands = [_bands(s) if len(s) else None for s in sets]
+            bands = [_bands(s, n_bands) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_key", "bands"],
@@ -122,10 +137,10 @@ def _own_runs(sets: DataFrame) -> DataFrame:
     return holders.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("own"))
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, overlap_pct: int) -> Column:
     """Whether two members could overlap enough, sharing at most what each has in common with any other set."""
     most = f"least({a}.common, {b}.common)"
-    return F.expr(f"{a}.root <> {b}.root and 100 * {most} >= {OVERLAP_PCT} * ({a}.n_shingles + {b}.n_shingles - {most})")
+    return F.expr(f"{a}.root <> {b}.root and 100 * {most} >= {overlap_pct} * ({a}.n_shingles + {b}.n_shingles - {most})")
 
 
 def _pairs(met: DataFrame) -> DataFrame:
@@ -142,7 +157,7 @@ def _mixed(members: DataFrame) -> DataFrame:
     return rows.join(spread.where("least <> most").select("bucket"), "bucket")
 
 
-def _stars(members: DataFrame, turn: int) -> DataFrame:
+def _stars(members: DataFrame, turn: int, overlap_pct: int) -> DataFrame:
     """Candidates of each bucket's centre with the members in other groups.
 
     In the first turn the centre has the smallest share of runs of its own; later each bucket draws one.
@@ -150,27 +165,30 @@ def _stars(members: DataFrame, turn: int) -> DataFrame:
     rows = members.select(F.explode("bands").alias("bucket"), F.struct("doc_id", "n_shingles", "common", "root").alias("x"))
     order = F.xxhash64("x.doc_id", "bucket", F.lit(turn)) if turn else -F.col("x.common") / F.col("x.n_shingles")
     centres = rows.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "x")).alias("c")).select("bucket", F.col("c.x").alias("y"))
-    return _pairs(rows.join(centres, "bucket").where(_may_link("x", "y"))).distinct()
+    return _pairs(rows.join(centres, "bucket").where(_may_link("x", "y", overlap_pct))).distinct()
 
 
-def _remaining(members: DataFrame) -> DataFrame:
+def _remaining(members: DataFrame, overlap_pct: int) -> DataFrame:
     """All candidates between groups, each from the first bucket that both members share."""
     rows = stored(_mixed(members), "mixed_buckets")
-    met = rows.join(rows.withColumnRenamed("x", "y"), "bucket").where("x.doc_id < y.doc_id").where(_may_link("x", "y"))
+    met = rows.join(rows.withColumnRenamed("x", "y"), "bucket").where("x.doc_id < y.doc_id").where(_may_link("x", "y", overlap_pct))
     return _pairs(met.where("bucket = array_min(array_intersect(x.bands, y.bands))"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, overlap_pct: int) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough."""
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("runs").alias("of_b")), "b")
     both = both.join(sets.select(F.col("doc_id").alias("a"), F.col("runs").alias("of_a")), "a")
     common = both.select(*pairs.columns, F.size(F.array_intersect("of_a", "of_b")).alias("n"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return common.where(f"100 * n >= {OVERLAP_PCT} * (total - n)").select(*pairs.columns)
+    return common.where(f"100 * n >= {overlap_pct} * (total - n)").select(*pairs.columns)
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
-    """Per document: n_shingles (size of its set), component_id (least doc_id of its group) and kept (it is that one)."""
-    signed = stored(signatures(documents), "signatures")
+def near_copies(documents: DataFrame, overlap_pct: int = OVERLAP_PCT) -> DataFrame:
+    """Per document: n_shingles (size of its set), component_id (least doc_id of its group) and kept (it is that one).
+
+    Documents whose sets overlap by at least overlap_pct percent of their union are linked.
+    """
+    signed = stored(signatures(documents, overlap_pct), "signatures")
     filled = signed.where("n_shingles > 0")
     distinct = filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d"), F.first("bands").alias("bands"))
     distinct = stored(distinct.select("set_key", "d.doc_id", "d.n_shingles", "bands"), "distinct_sets")
@@ -183,13 +201,13 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
     # Sets with too many runs of their own are linked with nothing.
     members = members.join(_own_runs(sets), "set_key", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)"))
-    members = stored(members.where(f"100 * common >= {OVERLAP_PCT} * n_shingles").drop("own", "set_key").withColumn("root", F.col("doc_id")), "members")
+    members = stored(members.where(f"100 * common >= {overlap_pct} * n_shingles").drop("own", "set_key").withColumn("root", F.col("doc_id")), "members")
     sets = stored(sets.join(members.select("doc_id"), "doc_id", "left_semi").select("doc_id", "runs"), "sets")
 
     grouped, links, turn, last = members, None, 0, False
     while True:
-        pairs = stored(_remaining(grouped) if last else _stars(grouped, turn), "pairs")
-        found = stored(_confirmed(pairs, sets), "links")
+        pairs = stored(_remaining(grouped, overlap_pct) if last else _stars(grouped, turn, overlap_pct), "pairs")
+        found = stored(_confirmed(pairs, sets, overlap_pct), "links")
         links = links.union(found) if links else found
         if last:
             break

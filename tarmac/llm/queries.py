@@ -35,7 +35,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays."""
-    return group_near_copies(table(spark, data_dir, "documents"))
+    return group_near_copies(table(spark, data_dir, "documents"), overlap_pct=85)
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
