@@ -6,7 +6,8 @@ person wherever it occurs. How much a word reveals about such an entity is
 measured over the corpus: the pointwise mutual information of the two, as a share
 of all the information in the entity. At 1 the word never occurs without it. A
 word above the first threshold is generalised to its class, above the second it
-is removed.
+is removed, in every text that holds it: far from the entity or without it, the
+word gives the same person away.
 
 Copies of a passage are one piece of evidence, and a word needs several, so words
 of an ordinary text with an address in it stay. Everything is made of DataFrame
@@ -56,7 +57,7 @@ def entities(text: Column) -> Column:
 
 
 def _nearby(text: Column, spans: Column) -> Column:
-    """For each span its value, a key of the passage, and the places of the words around it."""
+    """For each span its value, a key of the passage, and the words around it."""
 
     def around(s: Column) -> Column:
         begin = F.greatest(s["start"] - REACH, F.lit(0))
@@ -65,47 +66,64 @@ def _nearby(text: Column, spans: Column) -> Column:
         # Words that the passage's edges may have cut are left out.
         left = F.filter(sp.find(before, TERM, "term", 4), lambda w: (w["start"] > 0) | (begin == 0))
         right = F.filter(sp.find(after, TERM, "term", 4), lambda w: w["end"] < REACH)
-        place = lambda w, offset: F.struct((w["start"] + offset).alias("start"), w["rank"], (w["end"] + offset).alias("end"), w["kind"], w["value"])
-        words = F.concat(F.transform(left, lambda w: place(w, begin)), F.transform(right, lambda w: place(w, s["end"])))
-        return F.struct(s["value"].alias("entity"), F.xxhash64(before, after).alias("passage"), words.cast(sp.SPANS).alias("words"))
+        return F.struct(s["value"].alias("entity"), F.xxhash64(before, after).alias("passage"), F.concat(left, right).alias("words"))
 
     return F.transform(spans, around)
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
-    """Per document its spans: ``base`` of the four kinds, and ``revealing`` words, of kind generalise or remove."""
+def _terms(text: Column) -> Column:
+    """The distinct words of a text in small letters."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def revealing_terms(documents: DataFrame) -> DataFrame:
+    """The words (term, in small letters) that reveal an entity, and what to do with them: kind generalise or remove."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.select("doc_id", "text", entities(F.col("text")).alias("base"))
-    found = stored(found.select("doc_id", "base", _nearby(F.col("text"), F.col("base")).alias("nearby")), "entities")
+    found = stored(texts.select(F.explode(_nearby(F.col("text"), entities(F.col("text")))).alias("n")).select("n.*"), "entities")
 
-    near = found.select("doc_id", F.explode("nearby").alias("n")).select("doc_id", "n.entity", "n.passage", F.explode("n.words").alias("word"))
-    near = near.withColumn("term", F.lower("word.value"))
-    passages = found.select(F.explode("nearby").alias("n")).select("n.entity", "n.passage").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
-    together = near.select("entity", "term", "passage").distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(f"both >= {EVIDENCE}")
+    near = found.select("entity", "passage", F.explode("words.value").alias("term")).withColumn("term", F.lower("term"))
+    passages = found.select("entity", "passage").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
+    together = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(f"both >= {EVIDENCE}")
     together = stored(together, "together")
     if together.isEmpty():
-        return found.select("doc_id", "base", F.array().cast(sp.SPANS).alias("revealing"))
+        return together.select("term", F.lit("").alias("kind"))
 
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    held_by = words.groupBy("term").agg(F.count("*").alias("of_term"))
+    held_by = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
     n = F.lit(float(max(2, texts.count())))
     gained = F.log(F.col("both") * n / (F.col("of_entity") * F.greatest("of_term", "both")))
     share = F.try_divide(gained, F.log(n / F.col("of_entity")))
-    telling = together.join(passages, "entity").join(held_by, "term").select("entity", "term", share.alias("share")).where(f"share >= {GENERALISE}")
+    telling = together.join(passages, "entity").join(held_by, "term").groupBy("term").agg(F.max(share).alias("share"))
     kind = F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise")
-    marked = near.join(telling, ["entity", "term"]).select("doc_id", F.struct("word.start", "word.rank", "word.end", kind.alias("kind"), "word.value").alias("span"))
-    marked = marked.groupBy("doc_id").agg(F.collect_set("span").cast(sp.SPANS).alias("revealing"))
-    outside = F.filter("revealing", lambda w: ~F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    return found.select("doc_id", "base").join(marked, "doc_id", "left").select("doc_id", "base", F.coalesce(outside, F.array().cast(sp.SPANS)).alias("revealing"))
+    return stored(telling.where(f"share >= {GENERALISE}").select("term", kind.alias("kind")), "revealing_terms")
+
+
+def _marked(documents: DataFrame) -> DataFrame:
+    """The documents with their spans: ``_base`` of the four kinds, and ``_revealing`` words."""
+    terms = revealing_terms(documents)
+    none = F.array().cast(sp.SPANS)
+    if terms.isEmpty():
+        return documents.select("*", entities(F.col("text")).alias("_base"), none.alias("_revealing"))
+    held = documents.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
+    held = held.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("_kinds"))
+    both = documents.join(stored(held, "texts_with_revealing_terms"), "doc_id", "left").withColumn("_base", entities(F.col("text")))
+
+    kind = lambda word: F.element_at("_kinds", F.lower(word))
+    words = sp.find(F.col("text"), TERM, "term", 4, lambda word: kind(word).isNotNull())
+    outside = F.filter(words, lambda w: ~F.exists("_base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
+    named = F.transform(outside, lambda w: w.withField("kind", kind(w["value"]))).cast(sp.SPANS)
+    return both.withColumn("_revealing", F.when(F.col("_kinds").isNotNull(), named).otherwise(none)).drop("_kinds")
+
+
+def find_personal_data(documents: DataFrame) -> DataFrame:
+    """Per document its spans: ``base`` of the four kinds, and ``revealing`` words, of kind generalise or remove."""
+    return _marked(documents.select("doc_id", "text")).select("doc_id", F.col("_base").alias("base"), F.col("_revealing").alias("revealing"))
 
 
 def sanitise(documents: DataFrame) -> DataFrame:
     """The documents, with entities replaced by their kind, and revealing words by their class or by nothing."""
-    words = find_personal_data(documents).where("size(revealing) > 0").select("doc_id", "revealing")
     by_class = lambda v: F.when(v.rlike("^[0-9]+$"), "<NUMBER>").when(v.rlike(r"^\p{Lu}"), "<NAME>").otherwise("<WORD>")
     instead = lambda s: F.when(s["kind"] == "remove", "").when(s["kind"] == "generalise", by_class(s["value"])).otherwise(F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")))
-    both = documents.join(words.withColumnRenamed("revealing", "_revealing"), "doc_id", "left")
-    both = both.withColumn("_spans", F.concat(entities(F.col("text")), F.coalesce("_revealing", F.array().cast(sp.SPANS))))
+    both = _marked(documents).withColumn("_spans", F.concat("_base", "_revealing"))
     return both.withColumn("text", sp.replaced(F.col("text"), F.col("_spans"), instead)).select(*documents.columns)
 
 
