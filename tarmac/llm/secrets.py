@@ -4,7 +4,7 @@ Three shapes are found by pattern: assignments to names such as ``password``,
 cloud access keys, and long hexadecimal numbers. Other secrets show by their
 randomness. Each long string without spaces gets an encoding from the characters
 in it, and three statistics, each compared with its distribution over ordinary
-names, words and paths:
+names, words and paths of that encoding:
 
 * chi-squared: how evenly the characters use the encoding's alphabet,
 * runs: how often small letters, capitals, digits and signs take turns,
@@ -32,18 +32,24 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}+"
 #: Strings to test hold a small letter or capital and a digit.
 RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[^0-9\s]*+[0-9])(?=[^A-Za-z\s]*+[A-Za-z])[A-Za-z0-9+/_=-]++"
-#: Share of the strings called secret that may be ordinary, and the least -ln(p) of a secret in any table.
-FALSE_DISCOVERY, LEAST_EVIDENCE = 0.01, 15.0
+#: Share of the strings called secret that may be ordinary.
+FALSE_DISCOVERY = 0.01
 #: Lengths from each of these to the next are judged together.
 LENGTHS = [20, 28, 40, 64, 128]
 #: The histogram has a step for each unit of -ln(p), up to this many.
 STEPS = 200
 
-#: Encodings by the characters of a string, with the size of their alphabets; else base64.
-ENCODINGS = [(r"^([0-9a-f]+|[0-9A-F]+)$", 16.0), (r"^([A-Z2-7=]+|[a-z2-7=]+)$", 32.0)]
-BASE64 = 64.0
-#: Ordinary strings: chance that two characters are equal, that a character is of another class than the last, and serial correlation.
-EQUAL, TURNS, CORRELATION = 0.066, 0.15, 0.3
+#: What ordinary strings of an encoding look like, measured on names and paths in source code: the size of the
+#: alphabet, the chance that two characters are equal, the chance that a character is of another class than the
+#: last and its spread, and the serial correlation and its spread. Spreads are relative to independent characters.
+ORDINARY = "letters equal turns turns_spread correlation correlation_spread".split()
+#: Encodings by the characters of a string: hexadecimal, base32, letters of one case with digits; else base64.
+ENCODINGS = [
+    (r"^([0-9a-f]+|[0-9A-F]+)$", (16.0, 0.12, 0.10, 1.0, 0.0, 1.0)),
+    (r"^([A-Z2-7=]+|[a-z2-7=]+)$", (32.0, 0.066, 0.10, 1.0, 0.0, 1.0)),
+    (r"^([A-Z0-9]+|[a-z0-9]+)$", (36.0, 0.066, 0.10, 1.0, 0.0, 1.0)),
+]
+BASE64 = (64.0, 0.056, 0.32, 1.25, 0.5, 2.5)
 
 
 def _rarity(z: Column) -> Column:
@@ -57,18 +63,21 @@ def evidence(value: Column) -> Column:
     chars = F.split(value, "")
     n = F.char_length(value).cast("double")
 
-    size = F.lit(BASE64)
-    for pattern, letters in reversed(ENCODINGS):
-        size = F.when(value.rlike(pattern), F.lit(letters)).otherwise(size)
+    figures = lambda numbers: F.struct(*(F.lit(x).alias(name) for name, x in zip(ORDINARY, numbers, strict=True)))
+    usual = figures(BASE64)
+    for pattern, numbers in reversed(ENCODINGS):
+        usual = F.when(value.rlike(pattern), figures(numbers)).otherwise(usual)
+    size = usual["letters"]
     counts = F.transform(F.array_distinct(chars), lambda c: F.char_length(value) - F.char_length(F.replace(value, c, F.lit(""))))
     chi = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c) * size / n - n
-    excess = n * F.greatest(EQUAL * size - 1, F.lit(1.0))
+    excess = n * (usual["equal"] * size - 1)
     even = (size - 1 + excess - chi) / F.sqrt(2 * (size - 1) + 4 * excess)
 
     classes = value
     for pattern, sign in (("[a-z]+", "a"), ("[A-Z]+", "A"), ("[0-9]+", "0"), ("[^A-Za-z0-9]+", "-")):
         classes = F.regexp_replace(classes, pattern, sign)
-    turns = (F.char_length(classes) - 1 - TURNS * (n - 1)) / F.sqrt((n - 1) * TURNS * (1 - TURNS))
+    often = usual["turns"]
+    turns = (F.char_length(classes) - 1 - often * (n - 1)) / (usual["turns_spread"] * F.sqrt((n - 1) * often * (1 - often)))
 
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
     total = lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
@@ -76,7 +85,7 @@ def evidence(value: Column) -> Column:
     spread = total(F.transform(codes, lambda c: c * c)) / n - mean * mean
     length = F.char_length(value) - 1
     together = total(F.zip_with(F.slice(codes, 1, length), F.slice(codes, 2, length), lambda a, b: a * b)) / (n - 1) - mean * mean
-    serial = (CORRELATION - F.coalesce(F.try_divide(together, spread), F.lit(1.0))) * F.sqrt(n)
+    serial = (usual["correlation"] - F.coalesce(F.try_divide(together, spread), F.lit(1.0))) * F.sqrt(n) / usual["correlation_spread"]
 
     # Fisher's method: the sum of three such numbers has this tail.
     s = _rarity(even) + _rarity(turns) + _rarity(serial)
@@ -106,7 +115,7 @@ def _limits(tested: DataFrame) -> list[float]:
         for step in sorted(own, reverse=True):
             beyond += own[step]
             if n * math.exp(-step) <= FALSE_DISCOVERY * beyond:
-                limit = max(float(step), LEAST_EVIDENCE)
+                limit = float(step)
         limits.append(limit)
     return limits
 
