@@ -3,7 +3,9 @@
 A text that repeats itself compresses far below ordinary prose, and noise such
 as encoded data hardly compresses at all. Each whole document and each full
 chunk of it is compressed with zstandard, and the ratio must lie in the band for
-its length: short texts compress less, so their limits are wider.
+its length: short texts compress less, so their limits are higher. The upper limits
+lie between prose and random bytes written in base64 and broken into words. Below
+256 bytes the two come close, and the limits stay just under the noise.
 
 Plain counts of words, symbols, repeated lines and repeated passages come with
 the verdict. Null and empty texts have no words, fail the base rules, and have
@@ -20,7 +22,10 @@ from pyspark.sql import DataFrame
 from tarmac.llm.words import BLANKS, Words, slices, utf8
 
 #: From this many UTF-8 bytes on: the least and the greatest allowed ratio of compressed to original size.
-BANDS = [(128, 0.30, 1.20), (512, 0.28, 0.90), (1024, 0.25, 0.80), (4096, 0.22, 0.75), (65536, 0.18, 0.75)]
+BANDS = [
+    (128, 0.30, 0.97), (160, 0.30, 0.95), (192, 0.30, 0.895), (256, 0.30, 0.87), (320, 0.30, 0.85), (384, 0.30, 0.81),
+    (512, 0.28, 0.775), (768, 0.28, 0.755), (1024, 0.25, 0.735), (2048, 0.25, 0.725), (4096, 0.22, 0.72), (65536, 0.18, 0.72),
+]
 #: Chunks are cut at this many bytes; at most this share of a document's full chunks may lie outside the band.
 CHUNK_BYTES, MAX_BAD_CHUNKS = 4096, 0.2
 LEVEL = 3
