@@ -26,8 +26,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies stays."""
-    return docs.join(near_copies(docs, COPY_OVERLAP_PCT).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies stays, the one with the least doc_id.
+
+    If rows share a doc_id, equal texts under it count once and different ones are judged each for itself.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        copies = near_copies(docs, COPY_OVERLAP_PCT).where(~F.col("kept"))
+        return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.dropDuplicates(["doc_id", "text"]).withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), COPY_OVERLAP_PCT).select(F.col("doc_id").alias("_row"), "component_id")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
