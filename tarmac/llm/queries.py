@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import benchmark_leaks, byte_pairs, compression_bands, personal_data, repeated_passages, secrets, shards, toxicity
+from tarmac.llm import benchmark_leaks, byte_pairs, compression_bands, personal_data, repeated_passages, secrets, sentence_pieces, shards, toxicity
 from tarmac.llm.near_copies import near_copies as group_near_copies
 
 #: Shards of a corpus that is read by eight trainers.
@@ -70,3 +70,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = toxicity.learn(documents, labels.where(~held_out))
     scored = toxicity.score(documents.select("doc_id", "text"), weights)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_AT).cast("int").alias("predicted"), "offending")
+
+
+def sentence_piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodes every document into sentence pieces of the 32k vocabulary in $TOKENIZER_DIR, and decodes it again."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    return sentence_pieces.piece_digests(table(spark, data_dir, "documents"), model)

@@ -51,6 +51,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, .. of each range of n places, one range after the other."""
+    n = n.astype(np.int64)
+    ends = np.cumsum(n)
+    return np.repeat(start - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and len(column) + 1 offsets; a null is empty."""
     column = column.fill_null("") if column.null_count else column
