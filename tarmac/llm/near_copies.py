@@ -42,6 +42,8 @@ RUN = 5
 OVERLAP_PCT = 85
 #: Bins of a band, and the chance that a pair at the least overlap shares no bucket.
 ROWS, MISSED = 6, 1e-6
+#: Size of the bitmap that picks the texts to be read again: 4 MB, whatever the number of documents.
+FILTER_BITS = 1 << 25
 
 
 def band_count(overlap_pct: int) -> int:
@@ -130,11 +132,25 @@ def _full_sets(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(full, "doc_id long, set_key binary, runs array<long>")
 
 
+def _among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ids, and few others, without moving any text.
+
+    A bitmap of the ids' hashes is sent to the scan. It lets more other documents
+    pass the more ids there are; callers must not mind them.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    block, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = ids.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    met = documents.withColumn("bit", bit).join(F.broadcast(stored(bitmap, "bitmap")), block == F.col("block"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return met.where(F.getbit(byte, F.col("bit") % 8) == 1).select(*documents.columns)
+
+
 def _own_runs(sets: DataFrame) -> DataFrame:
-    """Per set (set_key) the number of its runs that no other set holds; sets without any are absent."""
-    runs = sets.select("set_key", F.explode("runs").alias("run"))
-    holders = runs.groupBy("run").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
-    return holders.where("set_key = last").groupBy("set_key").agg(F.count("*").alias("own"))
+    """Per set (key) the number of its runs that no other set holds; sets without any are absent."""
+    runs = sets.select(F.xxhash64("set_key").alias("key"), F.explode("runs").alias("run"))
+    holders = runs.groupBy("run").agg(F.min("key").alias("key"), F.max("key").alias("last"))
+    return holders.where("key = last").groupBy("key").agg(F.count("*").alias("own"))
 
 
 def _may_link(a: str, b: str, overlap_pct: int) -> Column:
@@ -193,15 +209,15 @@ def near_copies(documents: DataFrame, overlap_pct: int = OVERLAP_PCT) -> DataFra
     distinct = filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d"), F.first("bands").alias("bands"))
     distinct = stored(distinct.select("set_key", "d.doc_id", "d.n_shingles", "bands"), "distinct_sets")
 
-    buckets = distinct.select("set_key", F.explode("bands").alias("bucket"))
+    buckets = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    shared = buckets.join(shared, "bucket").groupBy("set_key").agg(F.collect_list("bucket").alias("bands"))
-    members = stored(distinct.drop("bands").join(shared, "set_key"), "members")
-    sets = stored(_full_sets(documents.select(F.col("doc_id").cast("long"), "text").join(members.select("doc_id"), "doc_id", "left_semi")), "sets")
+    shared = buckets.join(shared, "bucket").groupBy("doc_id").agg(F.collect_list("bucket").alias("bands"))
+    members = stored(distinct.drop("bands").join(shared, "doc_id"), "members")
+    sets = stored(_full_sets(_among(documents.select(F.col("doc_id").cast("long"), "text"), members.select("doc_id"))), "sets")
 
     # Sets with too many runs of their own are linked with nothing.
-    members = members.join(_own_runs(sets), "set_key", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)"))
-    members = stored(members.where(f"100 * common >= {overlap_pct} * n_shingles").drop("own", "set_key").withColumn("root", F.col("doc_id")), "members")
+    members = members.withColumn("key", F.xxhash64("set_key")).join(_own_runs(sets), "key", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)"))
+    members = stored(members.where(f"100 * common >= {overlap_pct} * n_shingles").drop("own", "key", "set_key").withColumn("root", F.col("doc_id")), "members")
     sets = stored(sets.join(members.select("doc_id"), "doc_id", "left_semi").select("doc_id", "runs"), "sets")
 
     grouped, links, turn, last = members, None, 0, False
