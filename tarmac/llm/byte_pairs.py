@@ -184,6 +184,9 @@ class Coder(dict):
     def decode(self, ids: Iterable[int]) -> str:
         return "".join(self.decode_stream(iter([ids])))
 
+    def decode_array(self, ids: np.ndarray) -> str:
+        return "".join(self.decode_stream(ids[i : i + DECODE_STEP].tolist() for i in range(0, len(ids), DECODE_STEP)))
+
     def decode_stream(self, parts: Iterator[Iterable[int]]) -> Iterator[str]:
         """Text of ids that arrive in parts; a character cut by a part's end comes with the next part."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
@@ -198,18 +201,26 @@ def coder(rank_file: bytes) -> Coder:
     return Coder(rank_file)
 
 
-def encode_texts(documents: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Adds the array column ``ids``: the text's token ids, empty for a null or empty text."""
-    schema = documents.drop(ids).withColumn(ids, F.lit(None).cast("array<int>")).schema
+def encode_texts(documents: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Adds the array column ``ids``: the text's token ids, empty for a null or empty text.
+
+    With ``decoded``, a column of that name holds what the ids decode to, so that a
+    round trip needs one vocabulary in memory and moves no ids between processes.
+    """
+    added = [ids, decoded] if decoded else [ids]
+    schema = documents.drop(*added).withColumn(ids, F.lit(None).cast("array<int>"))
+    schema = (schema.withColumn(decoded, F.lit(None).cast("string")) if decoded else schema).schema
 
     def encode(batches):
         code = coder(rank_file)
         for part in slices(batches, text):
             packed = [code.encode(x or "") for x in part.column(text).to_pylist()]
             ends = np.cumsum([0, *map(len, packed)], dtype=np.int32)
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(packed)))
-            rest = [n for n in part.schema.names if n != ids]
-            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in rest), column], [*rest, ids])
+            columns = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(packed)))]
+            if decoded:
+                columns.append(pa.array(map(code.decode_array, packed), pa.string()))
+            rest = [n for n in part.schema.names if n not in added]
+            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in rest), *columns], [*rest, *added])
 
     return documents.mapInArrow(encode, schema)
 
@@ -225,9 +236,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, ids: str = "token_ids", tex
             texts = []
             for k in range(len(lists)):
                 own = lists[k].values
-                own = [] if own is None else own.to_numpy(zero_copy_only=False)
-                parts = (own[i : i + DECODE_STEP].tolist() for i in range(0, len(own), DECODE_STEP))
-                texts.append("".join(code.decode_stream(parts)))
+                texts.append("" if own is None else code.decode_array(own.to_numpy(zero_copy_only=False)))
             rest = [n for n in batch.schema.names if n != text]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in rest), pa.array(texts, pa.string())], [*rest, text])
 
@@ -239,8 +248,7 @@ def token_digests(documents: DataFrame, rank_file: bytes) -> DataFrame:
 
     Equal decoded and source digests prove that the round trip loses nothing.
     """
-    encoded = encode_texts(documents.select("doc_id", "text"), rank_file).select("doc_id", "token_ids")
-    return decode_ids(encoded, rank_file).select(
+    return encode_texts(documents.select("doc_id", "text"), rank_file, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
