@@ -13,6 +13,7 @@ from tarmac.operators.bands import band_cause_partials, band_report, band_report
 from tarmac.operators.carriers import carrier_report
 from tarmac.operators.cleaning import clean
 from tarmac.operators.scaling import check_percentage, scale_flights
+from tarmac.plans.spark_sql import BAND_REPORT as BAND_REPORT_SQL
 from tarmac.schema import BAND_KEY, CARRIER_KEY, SAMPLE_SEED
 from tarmac.session import shared_dir
 from tarmac.sinks.files import write_csv, write_flight_dataset, write_parquet, write_single_text_file, write_text
@@ -24,7 +25,7 @@ from tarmac.sinks.render import (
 )
 from tarmac.sources.lines import flight_line_rejects, parse_flight_lines, read_lines
 from tarmac.sources.raw import read_raw_export, select_flight_columns
-from tarmac.sources.records import read_records, register_external_table, register_view
+from tarmac.sources.records import query_named, read_records, register_external_table
 
 
 def _materialized(spark: SparkSession, report: DataFrame) -> DataFrame:
@@ -65,10 +66,9 @@ def write_band_report(spark: SparkSession, report: DataFrame, path: str, header=
 
 
 def band_report_job(spark: SparkSession, records_path: str, out_path: str, view: str = "flights") -> DataFrame:
-    """The one-scan band report over Parquet records queried through a named
-    view, written as one tab-separated file with a header."""
-    register_view(read_records(spark, records_path), view)
-    report = _materialized(spark, band_report(spark.table(view)))
+    """The one-scan band report over Parquet records, as SQL over the name
+    ``view``, written as one tab-separated file with a header."""
+    report = _materialized(spark, query_named(read_records(spark, records_path), view, BAND_REPORT_SQL))
     write_band_report(spark, report, out_path)
     return report.orderBy(*BAND_KEY)
 

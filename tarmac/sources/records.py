@@ -24,6 +24,15 @@ def register_view(df: DataFrame, name: str) -> str:
     return name
 
 
+def query_named(flights: DataFrame, name: str, statement: str) -> DataFrame:
+    """Name a table for SQL and answer a statement over it.
+
+    The statement can write the name out, or refer to it as IDENTIFIER(:flights). The
+    name stays in use afterwards, for any other SQL text in the session.
+    """
+    return flights.sparkSession.sql(statement, args={"flights": register_view(flights, name)})
+
+
 def register_external_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Declare ``name`` as an external Parquet table over ``location``.
 

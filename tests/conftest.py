@@ -61,7 +61,7 @@ def as_bag(rows) -> Counter:
 
 def duckdb_rows(data_dir: str, sql: str):
     con = duckdb.connect()
-    for table in ("flights_raw", "flight_records", "flight_lines"):
+    for table in ("flights_raw", "flight_records", "flight_lines", "aircraft_flights", "flight_deliveries"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     return con.execute(sql).fetchall()
 
