@@ -60,3 +60,9 @@ WITH r AS (SELECT *, op_unique_carrier IS NOT NULL AND op_carrier_fl_num IS NOT
   FROM flight_deliveries)
 SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_day, count(*) AS records, count(*) FILTER (named AND turn > 1) AS repeats, count(*) FILTER (named AND turn = 1 AND loaded_at > first_of_flight) AS corrections
 FROM r GROUP BY ALL"""
+
+DAILY_DELAYS = """
+WITH r AS (SELECT *, DATE '1970-01-01' + (epoch_us(loaded_at) // 86400000000)::INT AS loaded, fl_date::DATE AS flown FROM flights_raw)
+SELECT fl_date, origin, count(*) AS flights, count(*) FILTER (cancelled <> 1 AND arr_delay > 0) AS delayed_flights,
+  coalesce(avg(arr_delay) FILTER (cancelled <> 1 AND arr_delay > 0), 0.0) AS avg_delay, 100.0::DOUBLE * count(*) FILTER (cancelled = 1) / count(*) AS cancel_rate_pct
+FROM r WHERE loaded - flown < 20 AND flown <= (SELECT max(loaded) FROM r) - 20 AND origin IS NOT NULL AND cancelled IS NOT NULL GROUP BY ALL"""

@@ -1,21 +1,8 @@
 """Reports maintained by Structured Streaming while flights arrive.
 
-The stream keeps the reports' additive partial counters as streaming state,
-keyed by (origin, month, cause) for the band report and by (carrier, origin,
-month) for the carrier report. Means are therefore computed from exact sums
-and counts over every row seen so far, never averaged batch by batch. State
-and progress live in the checkpoint folder and survive restarts.
-
-After each micro-batch the complete state, whose size is bounded by the
-number of keys and not by the data, is finished into the report and
-published as the next snapshot (see :mod:`tarmac.sinks.snapshots`). It always
-holds everything seen so far, so a replayed batch changes nothing.
-
-The state is small, so it is kept in ``state_partitions`` partitions (16 by
-default) rather than one per shuffle partition of the session: every
-micro-batch touches every state partition, and adaptive execution does not
-coalesce stateful shuffles. The number is fixed by the first run of a
-checkpoint; later restarts reuse it.
+Each micro-batch is reduced to the report's additive counters before anything is
+stored (see :mod:`tarmac.streaming.upsert`). Progress lives in the checkpoint
+folder and survives restarts, and every row counts once.
 """
 
 from __future__ import annotations
@@ -23,111 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.operators.bands import band_cause_partials, finish_band_report
-from tarmac.operators.carriers import carrier_month_partials, finish_carrier_report
-from tarmac.schema import FLIGHT_SCHEMA
-from tarmac.sinks.snapshots import read_snapshot, write_snapshot
 from tarmac.sources.lines import parse_flight_lines
-from tarmac.streaming.owner import start_owned
-
-
-DEFAULT_STATE_PARTITIONS = 16
-
-
-def start_with_shuffle_partitions(spark: SparkSession, partitions: int | None, start):
-    """Call ``start()`` (which starts a streaming query) with the session's
-    shuffle partitions set to ``partitions``, then restore the setting.
-
-    A streaming query runs on a copy of the session taken when it starts, so
-    the number applies to that query only; other queries of the session keep
-    theirs (queries started concurrently from other threads would see it).
-    """
-    if partitions is None:
-        return start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return start()
-    finally:
-        spark.conf.set(key, previous)
-
-
-def _start(
-    spark: SparkSession,
-    partials: DataFrame,
-    finish,
-    report_root: str,
-    checkpoint: str,
-    available_now: bool,
-    processing_time,
-    state_partitions: int | None,
-):
-    def publish(state: DataFrame, batch_id: int) -> None:
-        write_snapshot(finish(state), report_root, batch_id)
-
-    writer = (
-        partials.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return start_owned(spark, report_root, checkpoint, lambda: start_with_shuffle_partitions(spark, state_partitions, writer.start))
+from tarmac.streaming.upsert import read_stored_report, start_merging, start_upsert_stream
 
 
 def start_band_report_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    report_root: str,
-    checkpoint: str,
-    *,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
+    spark: SparkSession, landing_dir: str, store: str, checkpoint: str, *, max_files_per_trigger: int | None = None, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Maintain the band report over typed flight records landing as Parquet."""
-    reader = spark.readStream.schema(FLIGHT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    partials = band_cause_partials(reader.parquet(landing_dir))
-    return _start(
-        spark, partials, finish_band_report, report_root, checkpoint, available_now, processing_time, state_partitions
+    return start_upsert_stream(
+        spark, landing_dir, store, checkpoint, "band", max_files_per_trigger=max_files_per_trigger, available_now=available_now, processing_time=processing_time
     )
 
 
 def start_carrier_report_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    report_root: str,
-    checkpoint: str,
-    *,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    state_partitions: int | None = DEFAULT_STATE_PARTITIONS,
+    spark: SparkSession, landing_dir: str, store: str, checkpoint: str, *, max_files_per_trigger: int | None = None, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Maintain the carrier report over headerless flight lines landing as
-    text files; malformed lines are dropped as by the batch reader."""
+    """Maintain the carrier report over headerless flight lines landing as text files; malformed lines are dropped."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    partials = carrier_month_partials(parse_flight_lines(reader.text(landing_dir)))
-    return _start(
-        spark,
-        partials,
-        finish_carrier_report,
-        report_root,
-        checkpoint,
-        available_now,
-        processing_time,
-        state_partitions,
-    )
+    return start_merging(parse_flight_lines(reader.text(landing_dir)), store, checkpoint, "carrier", available_now, processing_time)
 
 
-def read_report(spark: SparkSession, report_root: str) -> DataFrame | None:
-    """The newest published report, or None before the first batch."""
-    return read_snapshot(spark, report_root)
+def read_report(spark: SparkSession, store: str) -> DataFrame | None:
+    """The report over everything taken in so far, or None before the first batch."""
+    return read_stored_report(spark, store)

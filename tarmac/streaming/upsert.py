@@ -1,99 +1,64 @@
 """Stored reports kept current by merging batches of new flight records.
 
-A store holds two snapshot series (see :mod:`tarmac.sinks.snapshots`):
-``partials`` with the report's additive counters per fine key, and
-``report`` with the finished report. Merging batch ``n``:
-
-1. if the report's commit log names batch ``n``, it was merged before and is
-   skipped, so a retry after a failure never counts it twice;
-2. the batch is reduced to partial counters (one map-side-combined
-   aggregate) and merged by key with the partials of the newest committed
-   report: a union and a re-aggregation on the report key, whose input is
-   bounded by the number of keys, not by the history of the data;
-3. the next version of the partials and then of the report is written; the
-   report's commit, which records the batch, makes both count.
-
-Touched keys get new totals and new keys are inserted; untouched keys keep
-their counters, so their report rows are unchanged. Batches may
-arrive in any order.
+A store holds the additive counters of each batch, at most one row for each key
+of the report's finest grouping. The report is the sum over all batches, so means
+and rates are exact, keys that a batch doesn't touch keep their values, and a
+batch that is merged again after a failure replaces its own counters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators.bands import band_cause_partials, finish_band_report, merge_band_partials
 from tarmac.operators.carriers import carrier_month_partials, finish_carrier_report, merge_carrier_partials
 from tarmac.schema import FLIGHT_SCHEMA
-from tarmac.sinks.snapshots import commit, has_batch, latest_version, read_snapshot, version_path, write_version
+from tarmac.sinks.batches import read_batches, write_batch
 from tarmac.streaming.owner import start_owned
 
 
-def _merge(
-    spark: SparkSession,
-    store: str,
-    batch: DataFrame,
-    batch_id: int,
-    partials_of: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-    finish: Callable[[DataFrame], DataFrame],
-) -> bool:
-    partial_root, report_root = f"{store.rstrip('/')}/partials", f"{store.rstrip('/')}/report"
-    if has_batch(spark, report_root, batch_id):
-        return False
-    fresh = partials_of(batch)
-    previous = latest_version(spark, report_root)
-    if previous is not None:
-        fresh = merge(read_snapshot(spark, partial_root, previous).unionByName(fresh))
-    version = (previous or 0) + 1
-    write_version(fresh, partial_root, version)
-    write_version(finish(spark.read.parquet(version_path(partial_root, version))), report_root, version)
-    commit(spark, report_root, version, batch_id)
-    return True
+def merge_band_batch(store: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge typed flight records into a stored band report."""
+    write_batch(band_cause_partials(batch), store, batch_id)
 
 
-def merge_band_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> bool:
-    """Merge typed flight records into a stored band report. Returns False
-    when the batch had already been merged."""
-    return _merge(spark, store, batch, batch_id, band_cause_partials, merge_band_partials, finish_band_report)
+def merge_carrier_batch(store: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge typed flight records into a stored carrier report."""
+    write_batch(carrier_month_partials(batch), store, batch_id)
 
 
-def merge_carrier_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> bool:
-    """Merge typed flight records into a stored carrier report. Returns False
-    when the batch had already been merged."""
-    return _merge(
-        spark, store, batch, batch_id, carrier_month_partials, merge_carrier_partials, finish_carrier_report
-    )
+def read_stored_report(spark: SparkSession, store: str) -> DataFrame | None:
+    """The stored report over all merged batches, or None before the first one."""
+    counters = read_batches(spark, store)
+    if counters is None:
+        return None
+    if "cause" in counters.columns:
+        return finish_band_report(merge_band_partials(counters))
+    return finish_carrier_report(merge_carrier_partials(counters))
 
 
-def read_stored_report(spark: SparkSession, store: str) -> DataFrame | None:
-    """The stored report after the newest merged batch, or None."""
-    return read_snapshot(spark, f"{store.rstrip('/')}/report")
+def start_merging(
+    records: DataFrame, store: str, checkpoint: str, report: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
+    """Merge every micro-batch of a stream of typed records into a stored report, ``band`` or ``carrier``.
+
+    The stream's batch ids make replays after a restart harmless.
+    """
+    merge = {"band": merge_band_batch, "carrier": merge_carrier_batch}[report]
+    writer = records.writeStream.foreachBatch(lambda batch, batch_id: merge(store, batch, batch_id)).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return start_owned(records.sparkSession, store, checkpoint, writer.start)
 
 
 def start_upsert_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    store: str,
-    checkpoint: str,
-    report: str = "band",
-    *,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    spark: SparkSession, landing_dir: str, store: str, checkpoint: str, report: str = "band", *, max_files_per_trigger: int | None = None, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Merge every micro-batch of records landing as Parquet into a store;
-    the stream's batch ids make replays after a restart idempotent."""
-    merge = {"band": merge_band_batch, "carrier": merge_carrier_batch}[report]
+    """Keep a stored report current from typed records that land as Parquet."""
     reader = spark.readStream.schema(FLIGHT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(landing_dir)
-    writer = records.writeStream.foreachBatch(
-        lambda batch, batch_id: merge(batch.sparkSession, store, batch, batch_id)
-    ).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return start_owned(spark, store, checkpoint, writer.start)
+    return start_merging(reader.parquet(landing_dir), store, checkpoint, report, available_now, processing_time)

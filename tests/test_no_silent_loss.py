@@ -7,9 +7,10 @@ import os
 import pytest
 
 from tarmac.functions.predicates import is_late
+from tarmac.operators.bands import band_cause_partials
 from tarmac.plans.queries import flight_line_rejects, sample_flights_30
 from tarmac.schema import FLIGHT_SCHEMA
-from tarmac.sinks.snapshots import KEPT_SNAPSHOTS, version_path, write_version
+from tarmac.sinks.batches import write_batch
 from tarmac.sources.lines import parse_flight_lines
 from tarmac.sources.raw import select_flight_columns
 from tarmac.sources.records import register_external_table
@@ -36,25 +37,17 @@ def test_word_in_a_number_column_fails(spark):
 
 def test_batches_merge_in_any_order(spark, scratch_dir):
     for batch in (0, 2, 1, 2):
-        merge_band_batch(spark, scratch_dir, _flight(spark), batch)
+        merge_band_batch(scratch_dir, _flight(spark), batch)
     assert read_stored_report(spark, scratch_dir).first()["flights_low"] == 3
 
 
-def test_merge_survives_a_crash_between_its_writes(spark, scratch_dir):
-    merge_band_batch(spark, scratch_dir, _flight(spark), 0)
-    # The next merge stored its counters and then stopped.
-    partials = spark.read.parquet(version_path(f"{scratch_dir}/partials", 1))
-    write_version(partials.union(partials), f"{scratch_dir}/partials", 2)
-    merge_band_batch(spark, scratch_dir, _flight(spark), 1)
-    assert read_stored_report(spark, scratch_dir).first()["flights_low"] == 2
-
-
-def test_snapshots_take_bounded_space(spark, scratch_dir):
-    for batch in range(KEPT_SNAPSHOTS + 2):
-        merge_band_batch(spark, scratch_dir, _flight(spark), batch)
-    folders = [d for d in os.listdir(f"{scratch_dir}/report") if d.startswith("slot=")]
-    assert len(folders) == KEPT_SNAPSHOTS
-    assert read_stored_report(spark, scratch_dir).first()["flights_low"] == KEPT_SNAPSHOTS + 2
+def test_merge_replaces_what_a_failed_attempt_left(spark, scratch_dir):
+    merge_band_batch(scratch_dir, _flight(spark), 0)
+    write_batch(band_cause_partials(_flight(spark).union(_flight(spark, 2))), scratch_dir, 1)
+    merge_band_batch(scratch_dir, _flight(spark), 1)
+    (row,) = read_stored_report(spark, scratch_dir).collect()
+    assert (row.month, row.flights_low) == (1, 2)
+    assert read_stored_report(spark, f"{scratch_dir}/nothing") is None
 
 
 def test_streams_refuse_another_checkpoint(spark, scratch_dir):

@@ -5,6 +5,7 @@ over everything delivered."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from conftest import as_bag
 from tarmac.operators.bands import band_report
@@ -14,6 +15,7 @@ from tarmac.schema import FLIGHT_SCHEMA
 from tarmac.sources.lines import parse_flight_lines
 from tarmac.sources.raw import select_flight_columns
 from tarmac.streaming.clean_stream import read_clean_csv_store, read_clean_store, start_clean_stream
+from tarmac.streaming.daily_delays import read_late, read_published, start_daily_delays_stream
 from tarmac.streaming.report_stream import read_report, start_band_report_stream, start_carrier_report_stream
 from tarmac.streaming.upsert import merge_band_batch, merge_carrier_batch, read_stored_report
 
@@ -100,11 +102,12 @@ def test_merges_are_exact_and_retries_do_not_count_twice(spark, scratch_dir):
     store = os.path.join(scratch_dir, "bands")
     first = spark.createDataFrame(WAVE_1, FLIGHT_SCHEMA)
     second = spark.createDataFrame(WAVE_2, FLIGHT_SCHEMA)
-    assert merge_band_batch(spark, store, first, 0)
+    merge_band_batch(store, first, 0)
     before = {(r.origin, r.month): r for r in read_stored_report(spark, store).collect()}
-    assert not merge_band_batch(spark, store, first, 0)
-    assert merge_band_batch(spark, store, second, 1)
-    assert not merge_band_batch(spark, store, second, 1)
+    merge_band_batch(store, first, 0)
+    assert {(r.origin, r.month): r for r in read_stored_report(spark, store).collect()} == before
+    merge_band_batch(store, second, 1)
+    merge_band_batch(store, second, 1)
     after = read_stored_report(spark, store)
     assert as_bag(after.collect()) == as_bag(band_report(first.unionByName(second)).collect())
     # ATL 3 is new; JFK 1 and ATL 2 are touched; nothing else existed.
@@ -113,18 +116,18 @@ def test_merges_are_exact_and_retries_do_not_count_twice(spark, scratch_dir):
 
     cstore = os.path.join(scratch_dir, "carriers")
     for i, batch in enumerate((first, second, first)):
-        merge_carrier_batch(spark, cstore, batch, i)
-    merge_carrier_batch(spark, cstore, first, 2)
+        merge_carrier_batch(cstore, batch, i)
+    merge_carrier_batch(cstore, first, 2)
     expected = carrier_report(first.unionByName(second).unionByName(first))
     assert as_bag(read_stored_report(spark, cstore).collect()) == as_bag(expected.collect())
 
 
 def test_untouched_rows_keep_their_values(spark, scratch_dir):
     store = os.path.join(scratch_dir, "bands")
-    merge_band_batch(spark, store, spark.createDataFrame(WAVE_1, FLIGHT_SCHEMA), 0)
+    merge_band_batch(store, spark.createDataFrame(WAVE_1, FLIGHT_SCHEMA), 0)
     before = {(r.origin, r.month): r for r in read_stored_report(spark, store).collect()}
     touch_jfk = [(1, "AA", 9, "JFK", "LAX", 3.0, 4.0, 0, None)]
-    merge_band_batch(spark, store, spark.createDataFrame(touch_jfk, FLIGHT_SCHEMA), 1)
+    merge_band_batch(store, spark.createDataFrame(touch_jfk, FLIGHT_SCHEMA), 1)
     after = {(r.origin, r.month): r for r in read_stored_report(spark, store).collect()}
     assert after[("ATL", 2)] == before[("ATL", 2)]
     assert after[("JFK", 1)].flights_low == before[("JFK", 1)].flights_low + 1
@@ -141,12 +144,22 @@ def test_upsert_stream_merges_each_micro_batch_once(spark, scratch_dir):
     assert as_bag(read_stored_report(spark, store).collect()) == as_bag(expected.collect())
 
 
-def test_stream_state_partitions_do_not_leak_into_the_session(spark, scratch_dir):
-    landing, report, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "report", "ckpt"))
-    spark.createDataFrame(WAVE_1, FLIGHT_SCHEMA).write.parquet(landing)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    query = start_band_report_stream(spark, landing, report, ckpt, state_partitions=3)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    _run(query)
-    (state,) = query.lastProgress["stateOperators"]
-    assert state["numShufflePartitions"] == 3
+def test_daily_figures_are_published_once_and_late_records_set_aside(spark, scratch_dir):
+    """Made-up records of four load days; the third closes 1 June, and the last brings a record for it."""
+    at = lambda name: os.path.join(scratch_dir, name)
+    row = lambda day, loaded, delay, cancelled=0: (day, "J1K", cancelled, delay, datetime.fromisoformat(loaded + "T23:59:59+00:00"))
+    waves = [
+        [row("2024-06-01", "2024-06-02", 10.0), row("2024-06-01", "2024-06-02", -3.0), row("2024-06-15", "2024-06-16", 5.0)],
+        [row("2024-06-01", "2024-06-20", 30.0), row("2024-06-01", "2024-06-20", None, 1), row("2024-06-02", "2024-06-20", None)],
+        [row("2024-06-15", "2024-06-21", 7.0)],
+        [row("2024-06-01", "2024-06-23", 99.0)],
+    ]
+    schema = spark.createDataFrame([], "fl_date string, origin string, cancelled int, arr_delay double, loaded_at timestamp").schema
+    published = []
+    for wave in waves:
+        spark.createDataFrame(wave, schema).coalesce(1).write.mode("append").parquet(at("landing"))
+        _run(start_daily_delays_stream(spark, at("landing"), at("store"), at("ckpt"), schema=schema))
+        published.append(sorted(tuple(r) for r in read_published(spark, at("store")).collect()))
+    first = ("2024-06-01", "J1K", 4, 2, 20.0, 25.0)
+    assert published == [[], [], [first], [first, ("2024-06-02", "J1K", 1, 0, 0.0, 0.0)]]
+    assert [r.arr_delay for r in read_late(spark, at("store")).collect()] == [99.0]
