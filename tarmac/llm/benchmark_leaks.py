@@ -1,17 +1,19 @@
 """Training documents that hold benchmark items, copied or edited.
 
-Every run of four words of a benchmark item is a possible seed. A first pass
+Runs of up to four words of a benchmark item are its possible seeds. A first pass
 over the documents counts in how many of them each seed occurs, and each item
 keeps its rare ones, measured against its own other seeds, so that an item that
 leaked a thousand times keeps its seeds too. A second pass looks for the kept
 seeds and aligns the item with the words around each hit (Smith-Waterman). The
 item counts as leaked when at most a fifth of its words are changed, added or
-missing; four words in a row always survive so few edits.
-
-Letter case and punctuation don't matter. The benchmark is handled in blocks of
-items, each held in memory; the documents are never shuffled. Items of fewer
-than eight words are not looked for: they can't be told from common phrases.
-Null and empty texts match nothing; repeated items are reported under each id.
+missing. So few edits always leave some words in a row as they were, four in most
+items and three in a few short ones, and seeds have that length.
+
+Letter case and punctuation don't matter. Items of fewer than EDITED_WORDS words
+count only if they occur word for word, as edited ones can't be told from common
+phrases. The benchmark is handled in blocks of items, each held in memory; the
+documents are never shuffled. Null and empty texts match nothing, items without a
+word are in no text, and repeated items are reported under each id.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.words import Words, slices, utf8
 
-SEED, MIN_WORDS, SIMILARITY = 4, 8, 0.8
+SEED, SIMILARITY = 4, 0.8
+#: Items from this length on are also found with a fifth of their words edited.
+EDITED_WORDS = 8
 #: A seed is rare if no more documents hold it than this share of all, or than twice the median of the item's seeds.
 RARE_SHARE = 1e-4
 #: Items looked for at a time.
@@ -39,16 +43,25 @@ def _words(texts: pa.Array) -> Words:
     return Words(data, at, _BREAKS)
 
 
+def _seed_words(n: int) -> int:
+    """How many words in a row surely survive in an item of n words, SEED at most."""
+    edits = n // 5 if n >= EDITED_WORDS else 0
+    return min(SEED, -(-(n - edits) // (edits + 1)))
+
+
 class _Items:
     """Words and seeds of a block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         words = _words(pa.array(texts, pa.string()))
         self.words = [words.hashes[words.first[k] : words.first[k + 1]] for k in range(len(ids))]
-        runs, first = words.runs(SEED)
+        self.least = np.array([SIMILARITY if len(w) >= EDITED_WORDS else 1.0 for w in self.words])
+        length = np.array([_seed_words(len(w)) for w in self.words])
+        self.lengths = [n for n in np.unique(length).tolist() if n]
+        runs, first = self._runs(words)
+        own = length[words.doc[first]] == np.repeat(self.lengths, [len(words.runs(n)[0]) for n in self.lengths])
+        runs, first = runs[own], first[own]
         item = words.doc[first]
-        long_enough = np.array([len(w) >= MIN_WORDS for w in self.words], bool)[item]
-        runs, first, item = runs[long_enough], first[long_enough], item[long_enough]
         order = np.argsort(runs, kind="stable")
         self.ids, self.item, self.place = ids, item[order], (first - words.first[item])[order]
         self.seeds, self.start, of = np.unique(runs[order], return_index=True, return_inverse=True)
@@ -56,10 +69,17 @@ class _Items:
         self.stop = np.append(self.start[1:], len(order))
         self.rare = np.ones(len(order), bool)
 
+    def _runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and first word of every run that is as long as some item's seeds."""
+        found = [words.runs(n) for n in self.lengths] or [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+
     def keep_rare(self, held_by: np.ndarray, n_documents: int) -> None:
         """held_by: for each seed, how many documents hold it."""
         counts = held_by[self.of_entry]
         order = np.lexsort((counts, self.item))
+        if not len(order):
+            return
         items, begin, n = np.unique(self.item[order], return_index=True, return_counts=True)
         usual = np.zeros(len(self.ids))
         usual[items] = counts[order][begin + n // 2]
@@ -67,7 +87,7 @@ class _Items:
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of seed number and the index of its first word in the batch."""
-        runs, first = words.runs(SEED)
+        runs, first = self._runs(words)
         if not len(runs) or not len(self.seeds):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         at = np.minimum(np.searchsorted(self.seeds, runs), len(self.seeds) - 1)
@@ -99,6 +119,11 @@ def _leaks(items: _Items, words: Words) -> Iterator[tuple[int, int, float]]:
     item, begin = items.item[entry], at - items.place[entry]
     order = np.lexsort((begin, words.doc[at], item))
     item, begin, text = item[order], begin[order], words.doc[at][order]
+    # A seed can be the whole of a short item.
+    whole = np.array([len(w) <= SEED for w in items.words], bool)[item]
+    for t, k in np.unique(np.stack([text[whole], item[whole]], axis=1), axis=0):
+        yield int(t), int(k), 1.0
+    item, begin, text = item[~whole], begin[~whole], text[~whole]
     for k in np.unique(item):
         own, slack = items.words[k], len(items.words[k]) // 4 + 1
         mine = item == k
@@ -109,7 +134,7 @@ def _leaks(items: _Items, words: Words) -> Iterator[tuple[int, int, float]]:
         windows = np.where(inside, words.hashes[np.clip(reach, 0, len(words.hashes) - 1)], np.uint64(0))
         for i in range(0, len(windows), 4096):
             score = (1 + _align(own, windows[i : i + 4096]) / len(own)) / 2
-            for j in np.flatnonzero(score >= SIMILARITY - 1e-9):
+            for j in np.flatnonzero(score >= items.least[k] - 1e-9):
                 yield int(places[i + j, 0]), int(k), float(score[j])
 
 

@@ -35,7 +35,7 @@ SYMBOLS = b"#*$%&|<>"
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "ratio double, n_chunks long, n_bad_chunks long, base_failed boolean, kept boolean"
+    "base_failed boolean, kept boolean, ratio double, n_chunks long, n_bad_chunks long"
 )
 
 
@@ -97,8 +97,8 @@ def measure(documents: DataFrame) -> DataFrame:
             failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PCT * n_words)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), pa.array(n_words), pa.array(chars), pa.array(symbols), pa.array(lines, pa.int64()),
-                 pa.array(repeated), pa.array(ratios, pa.float64()), pa.array(chunks, pa.int64()), pa.array(bad, pa.int64()),
-                 pa.array(failed), pa.array(~failed & np.array(fine, bool))],
+                 pa.array(repeated), pa.array(failed), pa.array(~failed & np.array(fine, bool)),
+                 pa.array(ratios, pa.float64()), pa.array(chunks, pa.int64()), pa.array(bad, pa.int64())],
                 names=[c.split()[0] for c in SCHEMA.split(", ")],
             )
 

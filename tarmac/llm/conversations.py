@@ -67,6 +67,38 @@ def paths(messages: DataFrame) -> DataFrame:
     return out
 
 
+def rooted(messages: DataFrame) -> DataFrame:
+    """The messages (conv_id, message_id, parent_id) that lead back to one without a parent, none missing on the way.
+
+    Each round doubles the distance over which a message knows its ancestors. When a
+    round settles no message, what is left answers itself in a circle.
+    """
+    known = stored(messages.select("conv_id", "message_id", F.col("parent_id").alias("up")), "ancestors")
+    waiting = None
+    while (left := known.where("up is not null").count()) and left != waiting:
+        waiting = left
+        above = known.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("further"), F.lit(True).alias("found"))
+        # A missing ancestor leaves the message out from then on.
+        met = known.join(above, ["conv_id", "up"], "left").where("up is null or found")
+        known = stored(met.select("conv_id", "message_id", F.col("further").alias("up")), "ancestors")
+    return messages.join(known.where("up is null").select("conv_id", "message_id"), ["conv_id", "message_id"], "left_semi")
+
+
+def ranked_branches(messages: DataFrame) -> DataFrame:
+    """One row for each path from a root to a message that none answers (conv_id, leaf_id, path, messages, branch_score, branch_rank).
+
+    messages: conv_id, message_id, parent_id, score. The score is the mean over the
+    path's messages that have one. Messages that don't lead back to a root are in no
+    branch. Of branches with equal scores the one with the smaller leaf_id comes first.
+    """
+    tree = stored(rooted(messages.select("conv_id", "message_id", "parent_id", "score")).select("conv_id", "message_id", "parent_id", "score"), "trees")
+    along = paths(tree).join(tree.select("conv_id", "message_id", "score"), ["conv_id", "message_id"])
+    ids = F.transform(F.array_sort(F.collect_list(F.struct((-F.col("height")).alias("place"), "message_id"))), lambda m: m["message_id"])
+    score = F.try_divide(F.sum("score"), F.count("score")).cast("double")
+    out = along.groupBy("conv_id", "leaf_id").agg(ids.alias("path"), F.count("*").cast("int").alias("messages"), score.alias("branch_score"))
+    return out.withColumn("branch_rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("branch_score"), "leaf_id")))
+
+
 def _formatted(turns: Column) -> Column:
     """Text and learnt places of a list of (role, text)."""
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import benchmark_leaks, byte_pairs, compression_bands, personal_data, repeated_passages, secrets, sentence_pieces, shards, toxicity
+from tarmac.llm import benchmark_leaks, byte_pairs, compression_bands, conversations, personal_data, repeated_passages, secrets, sentence_pieces, shards, toxicity
 from tarmac.llm.near_copies import near_copies as group_near_copies
 
 #: Shards of a corpus that is read by eight trainers.
@@ -77,3 +77,8 @@ def sentence_piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
     return sentence_pieces.piece_digests(table(spark, data_dir, "documents"), model)
+
+
+def conversation_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches of every forked conversation, ranked by the scores of their messages."""
+    return conversations.ranked_branches(table(spark, data_dir, "conversation_messages"))

@@ -14,7 +14,8 @@ over, so starts are handled in blocks:
    alone, and for one example of each block that they may match, the hashes of
    the LENGTH-byte strings are compared.
 
-Hashes have 64 bits. Null, empty and shorter texts keep all their bytes.
+Hashes have 64 bits. Null, empty and shorter texts keep all their bytes. Rows that
+share a doc_id are separate documents, each with a result of its own.
 """
 
 from __future__ import annotations
@@ -122,6 +123,14 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     kept is null where nothing was removed. A character whose bytes were only
     partly removed leaves bytes that are not UTF-8.
     """
+    if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _remove_repeated(documents)
+    rows = stored(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    found = _remove_repeated(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    return rows.select(F.col("doc_id").cast("long"), "row").join(found, "row").drop("row")
+
+
+def _remove_repeated(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     # Of a window's rows only those with company are kept, and these are few.
     by_anchor, alike = Window.partitionBy("anchor"), Window.partitionBy("anchor", "bytes")

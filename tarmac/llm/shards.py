@@ -21,20 +21,26 @@ SLOTS = 4096
 
 
 def slot_of(doc_id: Column) -> Column:
-    return F.coalesce(F.pmod(F.xxhash64(doc_id), F.lit(SLOTS)), F.lit(0)).cast("int")
+    return F.when(doc_id.isNull(), 0).otherwise(F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))).cast("int")
 
 
-def slot_map(spark: SparkSession, shards: int, version: int = 0) -> DataFrame:
-    """Rows (version, virtual_slot, shard): each slot belongs to the shard that draws the highest number for it.
-
-    A further shard takes the slots for which it outbids all others, and no
-    slot moves between the shards that were there before.
-    """
+def slot_map(spark: SparkSession, shards: int) -> DataFrame:
+    """The first version of a map, rows (version, virtual_slot, shard): each slot belongs to the shard that draws the highest number for it."""
     bids = F.array(*(F.struct(F.xxhash64("virtual_slot", F.lit(k)).alias("bid"), F.lit(k).alias("shard")) for k in range(shards)))
-    slots = spark.range(SLOTS).select(F.lit(version).alias("version"), F.col("id").cast("int").alias("virtual_slot"))
+    slots = spark.range(SLOTS).select(F.lit(0).alias("version"), F.col("id").cast("int").alias("virtual_slot"))
     return slots.select("version", "virtual_slot", F.array_max(bids)["shard"].alias("shard"))
 
 
+def grown(slots: DataFrame, shard: int) -> DataFrame:
+    """The next version of a slot map, with one more shard.
+
+    It takes the slots for which it draws a higher number than their shard. No slot
+    moves between the shards that were there before.
+    """
+    outbid = F.xxhash64("virtual_slot", F.lit(shard)) > F.xxhash64("virtual_slot", "shard")
+    return slots.select((F.col("version") + 1).alias("version"), "virtual_slot", F.when(outbid, F.lit(shard)).otherwise(F.col("shard")).alias("shard"))
+
+
 def slot_bytes(documents: DataFrame) -> DataFrame:
     """Documents and bytes of each slot that has any."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
@@ -81,8 +87,8 @@ def sharded(documents: DataFrame, slots: DataFrame) -> DataFrame:
 
 def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     """Places every document in one of the shards by its id alone, and shows where one more shard would leave it."""
-    spark = documents.sparkSession
-    versions = stored(slot_map(spark, shards).union(slot_map(spark, shards + 1, 1)).join(slot_bytes(documents), "virtual_slot", "left"), "slot_map")
-    grown = versions.where("version = 1").select("virtual_slot", F.col("shard").alias("grown_shard"), F.coalesce("bytes", F.lit(0)).alias("slot_bytes"))
-    out = sharded(documents, versions.where("version = 0")).join(F.broadcast(grown), "virtual_slot")
+    first = stored(slot_map(documents.sparkSession, shards), "slot_map")
+    second = stored(grown(first, shards), "slot_map")
+    after = second.join(slot_bytes(documents), "virtual_slot", "left").select("virtual_slot", F.col("shard").alias("grown_shard"), F.coalesce("bytes", F.lit(0)).alias("slot_bytes"))
+    out = sharded(documents, first).join(F.broadcast(after), "virtual_slot")
     return out.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard", "virtual_slot", "slot_bytes")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import conversations, shards
+from tarmac.llm.queries import conversation_trees
 from tarmac.llm.tables import components
 
 
@@ -35,6 +36,16 @@ def test_shards_are_stable_and_gapless(spark):
     assert all(part.get(r.doc_id, r.shard) == r.shard for r in out)
 
 
+def test_grown_map_equals_a_new_one_and_odd_documents_have_a_place(spark):
+    pairs = lambda slots: {(r.virtual_slot, r.shard) for r in slots.collect()}
+    assert pairs(shards.grown(shards.slot_map(spark, 5), 5)) == pairs(shards.slot_map(spark, 6))
+    docs = spark.createDataFrame([(None, "a"), (None, None), (7, "é"), (7, "é"), (7, "b")], "doc_id long, text string")
+    out = shards.shard_documents(docs, 8).collect()
+    assert {r.virtual_slot for r in out if r.doc_id is None} == {0} and sorted(r.size for r in out) == [1, 2, 2, 3, 3]
+    assert len({(r.shard, r.slot) for r in out}) == 5 and len({r.shard for r in out if r.doc_id == 7}) == 1
+    assert shards.shard_documents(docs.limit(0), 8).isEmpty()
+
+
 def test_rebalancing_evens_out_bytes_and_moves_few_slots(spark):
     docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), F.when(F.col("id") % 100 == 0, 500).otherwise(5)).alias("text"))
     before, load = shards.slot_map(spark, 4), shards.slot_bytes(docs)
@@ -64,6 +75,31 @@ def test_replies_in_a_circle_are_an_error(spark):
         conversations.paths(circle)
 
 
+def branches_by_walking(messages: list[tuple]) -> list[tuple]:
+    """Follows every message that nobody answered back to its root."""
+    by_id = {(conv, k): (parent, score) for conv, k, parent, score in messages}
+    answered = {(conv, parent) for conv, _, parent, _ in messages}
+    found = {}
+    for conv, leaf in by_id.keys() - answered:
+        path, k = [], leaf
+        while k is not None and (conv, k) in by_id and k not in path:
+            path.append(k)
+            k = by_id[conv, k][0]
+        if k is None:
+            scores = [s for s in (by_id[conv, m][1] for m in path) if s is not None]
+            found.setdefault(conv, []).append((leaf, path[::-1], sum(scores) / len(scores) if scores else None))
+    order = lambda branch: (branch[2] is None, -(branch[2] or 0), branch[0])
+    return sorted((conv, leaf, path, len(path), score, rank) for conv, some in found.items() for rank, (leaf, path, score) in enumerate(sorted(some, key=order), 1))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_branches_equal_walking_back(spark, data_root, folder):
+    """The tables hold circles, missing parents and long chains."""
+    rows = spark.read.parquet(f"{data_root}/{folder}/conversation_messages.parquet").select("conv_id", "message_id", "parent_id", "score").collect()
+    got = sorted(tuple(r) for r in conversation_trees(spark, f"{data_root}/{folder}").collect())
+    assert got == branches_by_walking([tuple(r) for r in rows]) and len(got) > 100
+
+
 def test_plain_turns_keep_repeated_rows_and_order(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, None, None, None)], "conv_id long, turn long, role string, text string")
     got = {r.conv_id: r for r in conversations.conversation_digests(turns).collect()}
