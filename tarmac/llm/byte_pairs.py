@@ -39,7 +39,7 @@ _BLANK = r"\t-\r \x85\xa0  -     　"
 #: White space and what follows it up to the next white space; the split never joins two of these.
 _CHUNKS = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 #: Recently encoded chunks that a worker keeps, and states and tested pairs of its transducer; more are made but not kept.
-KEPT_CHUNKS, KEPT_STATES, KEPT_PAIRS = 300_000, 150_000, 300_000
+KEPT_CHUNKS, KEPT_STATES, KEPT_PAIRS = 200_000, 120_000, 200_000
 #: Ids decoded at a time.
 DECODE_STEP = 65_536
 

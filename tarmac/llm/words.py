@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Texts are handled in slices of about this many bytes, to bound memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[list(BLANKS)] = True
