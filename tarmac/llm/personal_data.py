@@ -11,7 +11,8 @@ word gives the same person away.
 
 Copies of a passage are one piece of evidence, and a word needs several, so words
 of an ordinary text with an address in it stay. Everything is made of DataFrame
-functions. Null and empty texts hold nothing.
+functions. Null and empty texts hold nothing. Tables stored on the way hold digests
+of the entities, never the entities themselves.
 """
 
 from __future__ import annotations
@@ -57,18 +58,20 @@ def entities(text: Column) -> Column:
 
 
 def _nearby(text: Column, spans: Column) -> Column:
-    """For each span its value, a key of the passage, and the words around it."""
+    """For each span a key of its value, a key of the passage, and the words around it."""
 
-    def around(s: Column) -> Column:
+    def around(parts: Column, s: Column) -> Column:
         begin = F.greatest(s["start"] - REACH, F.lit(0))
-        before = F.substring(text, begin + 1, s["start"] - begin)
-        after = F.substring(text, s["end"] + 1, F.lit(REACH))
+        before = sp.cut(parts, begin, s["start"])
+        after = sp.cut(parts, s["end"], s["end"] + REACH)
         # Words that the passage's edges may have cut are left out.
         left = F.filter(sp.find(before, TERM, "term", 4), lambda w: (w["start"] > 0) | (begin == 0))
         right = F.filter(sp.find(after, TERM, "term", 4), lambda w: w["end"] < REACH)
-        return F.struct(s["value"].alias("entity"), F.xxhash64(before, after).alias("passage"), F.concat(left, right).alias("words"))
+        words = F.transform(F.concat(left, right), lambda w: F.lower(w["value"]))
+        return F.struct(F.sha2(s["value"], 256).alias("entity"), F.xxhash64(before, after).alias("passage"), words.alias("words"))
 
-    return F.transform(spans, around)
+    held = lambda found: F.when(F.size(found) > 0, sp.bound(sp.blocks(text), lambda parts: F.transform(found, lambda s: around(parts, s))))
+    return sp.bound(spans, held)
 
 
 def _terms(text: Column) -> Column:
@@ -81,7 +84,7 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stored(texts.select(F.explode(_nearby(F.col("text"), entities(F.col("text")))).alias("n")).select("n.*"), "entities")
 
-    near = found.select("entity", "passage", F.explode("words.value").alias("term")).withColumn("term", F.lower("term"))
+    near = found.select("entity", "passage", F.explode("words").alias("term"))
     passages = found.select("entity", "passage").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
     together = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(f"both >= {EVIDENCE}")
     together = stored(together, "together")
@@ -109,8 +112,7 @@ def _marked(documents: DataFrame) -> DataFrame:
 
     kind = lambda word: F.element_at("_kinds", F.lower(word))
     words = sp.find(F.col("text"), TERM, "term", 4, lambda word: kind(word).isNotNull())
-    outside = F.filter(words, lambda w: ~F.exists("_base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    named = F.transform(outside, lambda w: w.withField("kind", kind(w["value"]))).cast(sp.SPANS)
+    named = F.transform(sp.apart(words, F.col("_base")), lambda w: w.withField("kind", kind(w["value"]))).cast(sp.SPANS)
     return both.withColumn("_revealing", F.when(F.col("_kinds").isNotNull(), named).otherwise(none)).drop("_kinds")
 
 

@@ -31,7 +31,7 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}+"
 #: Strings to test hold a small letter or capital and a digit.
-RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[^0-9\s]*+[0-9])(?=[^A-Za-z\s]*+[A-Za-z])[A-Za-z0-9+/_=-]++"
+RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]++"
 #: Share of the strings called secret that may be ordinary.
 FALSE_DISCOVERY = 0.01
 #: Lengths from each of these to the next are judged together.
@@ -121,13 +121,17 @@ def _limits(tested: DataFrame) -> list[float]:
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
-    """Per document its spans: ``base`` of the known shapes, and ``random``, which never touch those."""
+    """Per document its spans: ``base`` of the known shapes, and ``random``, which never touch those.
+
+    The spans hold places only; their values are null.
+    """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.select("doc_id", known_secrets(F.col("text")).alias("base"), sp.find(F.col("text"), RANDOM, "random", 3).alias("others"))
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    # The secrets themselves are not stored, only their places.
+    place = lambda s: s.withField("value", F.lit(None).cast("string"))
     lengths = lambda s: sum((F.char_length(s["value"]) >= n).cast("int") for n in LENGTHS)
-    judged = F.transform(F.filter("others", apart), lambda s: F.struct(s.alias("span"), lengths(s).alias("lengths"), evidence(s["value"]).alias("evidence")))
-    tested = stored(found.select("doc_id", "base", judged.alias("tested")), "secrets")
+    judged = F.transform(sp.apart(F.col("others"), F.col("base")), lambda s: F.struct(place(s).alias("span"), lengths(s).alias("lengths"), evidence(s["value"]).alias("evidence")))
+    tested = stored(found.select("doc_id", F.transform("base", place).alias("base"), judged.alias("tested")), "secrets")
     limits = F.array(*map(F.lit, _limits(tested)))
     secret = F.filter("tested", lambda t: t["evidence"] >= F.element_at(limits, t["lengths"] + 1))
     return tested.select("doc_id", "base", F.transform(secret, lambda t: t["span"]).alias("random"))
