@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -201,11 +202,13 @@ def coder(rank_file: bytes) -> Coder:
     return Coder(rank_file)
 
 
-def encode_texts(documents: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+def encode_texts(documents: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids", decoded: str | None = None, release: bool = False) -> DataFrame:
     """Adds the array column ``ids``: the text's token ids, empty for a null or empty text.
 
     With ``decoded``, a column of that name holds what the ids decode to, so that a
     round trip needs one vocabulary in memory and moves no ids between processes.
+    With ``release``, each task drops its coder at the end: later work on the same
+    executors gets about 180 MB a Python worker back, and each task starts cold.
     """
     added = [ids, decoded] if decoded else [ids]
     schema = documents.drop(*added).withColumn(ids, F.lit(None).cast("array<int>"))
@@ -221,6 +224,11 @@ def encode_texts(documents: DataFrame, rank_file: bytes, text: str = "text", ids
                 columns.append(pa.array(map(code.decode_array, packed), pa.string()))
             rest = [n for n in part.schema.names if n not in added]
             yield pa.RecordBatch.from_arrays([*(part.column(n) for n in rest), *columns], [*rest, *added])
+        if release:
+            del code
+            coder.cache_clear()
+            # The transducer's states refer to each other.
+            gc.collect()
 
     return documents.mapInArrow(encode, schema)
 
