@@ -52,7 +52,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids take the text's place."""
-    return byte_pairs.encode_texts(docs, rank_file()).drop("text")
+    return byte_pairs.encode_texts(docs, rank_file(), release=True).drop("text")
 
 
 STAGES = [
