@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.spans import blocks, bound, cut
 from tarmac.llm.tables import stored
 
 BEGIN, END, BREAK = "<|im_start|>", "<|im_end|>", "<|br|>"
@@ -99,25 +100,6 @@ def ranked_branches(messages: DataFrame) -> DataFrame:
     return out.withColumn("branch_rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("branch_score"), "leaf_id")))
 
 
-def _formatted(turns: Column) -> Column:
-    """Text and learnt places of a list of (role, text)."""
-
-    def add(done: Column, turn: Column) -> Column:
-        head = F.concat(F.lit(BEGIN), F.replace(escape(turn["role"]), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
-        body = escape(turn["text"])
-        start = done["at"] + F.char_length(head)
-        end = start + F.char_length(body)
-        learnt = F.when(turn["role"] == LEARNT_ROLE, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
-        return F.struct(
-            (end + len(END) + 1).alias("at"),
-            F.concat(done["parts"], F.array(F.concat(head, body, F.lit(END + "\n")))).alias("parts"),
-            F.concat(done["learnt"], learnt).alias("learnt"),
-        )
-
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"), F.array().cast("array<struct<start:int,end:int>>").alias("learnt"))
-    return F.aggregate(turns, empty, add, lambda done: F.struct(F.array_join(done["parts"], "").alias("formatted"), done["learnt"].alias("learnt")))
-
-
 def format_conversations(messages: DataFrame, best: int | None = None) -> DataFrame:
     """Rows (conv_id, leaf_id, score, formatted, learnt), one for each path.
 
@@ -125,16 +107,27 @@ def format_conversations(messages: DataFrame, best: int | None = None) -> DataFr
     that many paths of each conversation, by mean score and then by leaf_id;
     without it all stay. learnt lists the places of assistant texts in formatted.
     """
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    head = F.concat(F.lit(BEGIN), F.replace(escape(role), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
     said = messages.select(
-        "conv_id", "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score")
+        "conv_id",
+        "message_id",
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+        F.concat(head, escape(text), F.lit(END + "\n")).alias("said"),
+        F.char_length(head).alias("head_chars"),
+        (role == LEARNT_ROLE).alias("is_learnt"),
     )
     along = paths(messages).join(said, ["conv_id", "message_id"])
-    turns = F.transform(F.array_sort(F.collect_list(F.struct((-F.col("height")).alias("place"), "role", "text"))), lambda t: F.struct(t["role"], t["text"]))
-    whole = along.groupBy("conv_id", "leaf_id").agg(F.avg("score").alias("score"), turns.alias("turns"))
+    # Where each message ends in its path's text; adding up along a list inside one row would copy the list each time.
+    end = F.sum(F.char_length("said")).over(Window.partitionBy("conv_id", "leaf_id").orderBy(F.desc("height")))
+    learnt = F.struct((end - F.char_length("said") + F.col("head_chars")).cast("int").alias("start"), (end - len(END) - 1).cast("int").alias("end"))
+    placed = along.select("conv_id", "leaf_id", "score", F.struct((-F.col("height")).alias("place"), "said", F.when(F.col("is_learnt"), learnt).alias("learnt")).alias("turn"))
+    whole = placed.groupBy("conv_id", "leaf_id").agg(F.avg("score").alias("score"), F.array_sort(F.collect_list("turn")).alias("turns"))
     if best is not None:
         rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf_id"))
         whole = whole.withColumn("rank", rank).where(F.col("rank") <= best)
-    return whole.withColumn("out", _formatted(F.col("turns"))).select("conv_id", "leaf_id", "score", "out.formatted", "out.learnt")
+    places = F.filter("turns.learnt", lambda place: place.isNotNull())
+    return whole.select("conv_id", "leaf_id", "score", F.array_join("turns.said", "").alias("formatted"), places.alias("learnt"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -148,7 +141,8 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learnt(formatted: Column, learnt: Column) -> Column:
     """The texts under the learnt places, end to end."""
-    return F.array_join(F.transform(learnt, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    texts = lambda parts: F.transform(learnt, lambda s: unescape(cut(parts, s["start"], s["end"])))
+    return F.array_join(bound(blocks(formatted), texts), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

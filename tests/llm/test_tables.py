@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
@@ -105,3 +106,21 @@ def test_plain_turns_keep_repeated_rows_and_order(spark):
     got = {r.conv_id: r for r in conversations.conversation_digests(turns).collect()}
     assert (got[1].n_turns, got[1].loss_chars, got[2].n_turns, got[2].loss_chars) == (3, 1, 1, 0)
     assert conversations.conversation_digests(turns.limit(0)).isEmpty()
+
+
+def test_conversations_read_back_equal_plain_python(spark):
+    """Made-up turns full of the template's own marks; one conversation is very long."""
+    pick = random.Random(71)
+    parts = ["<|im_start|>", "<|im_end|>", "<|br|>", "<", "|", "\\", "<\\|", "assistant", "\n", "é", "😀", " ok"]
+    some = lambda n: "".join(pick.choices(parts, k=pick.randrange(n)))
+    role = lambda: pick.choice(["user", "assistant", "assistant", "system", some(4)])
+    turns = [(conv, turn, role(), pick.choice([None, "", some(12), some(12)])) for conv in range(60) for turn in range(pick.randrange(1, 9))]
+    turns += [(-1, turn, role(), some(60)) for turn in range(3000)]
+    got = {r.conv_id: r for r in conversations.conversation_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert got.keys() == {conv for conv, *_ in turns}
+    for conv, r in got.items():
+        said = [(who, text or "") for c, _, who, text in turns if c == conv]
+        learnt = "".join(text for who, text in said if who == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(said), digest("".join(f"{who}\n{text}\n" for who, text in said)))
+        assert (r.loss_chars, r.loss_sha256) == (len(learnt), digest(learnt))
