@@ -3,7 +3,7 @@
 A record's digest is a leaf. Within each source the leaves stand in order of
 doc_id, and every FANOUT consecutive ones are digested together, then their
 digests, until one is left, the source's subroot. The subroots, in order of
-their sources, give the root. Whoever knows the root can check a single record
+their sources, are digested in the same way until the root is left. Whoever knows the root can check a single record
 with the digests beside its path, and needs no other record.
 
 A leaf's place in its source, written in digits to the base FANOUT, says which
@@ -94,6 +94,25 @@ def _unfolded(blocks: DataFrame, level: int) -> DataFrame:
     return out
 
 
+def _storeys(leaves: DataFrame) -> list[DataFrame]:
+    """Blocks of the leaves (tree, doc_id, leaf, ...), blocks of those blocks and so on, up to one block for each tree."""
+    nodes, storeys = _placed(leaves).withColumnRenamed("leaf", "digest"), []
+    while True:
+        storeys.append(stored(_rolled_up(nodes, DIGITS * len(storeys)), "blocks"))
+        nodes = storeys[-1].drop("members")
+        if storeys[-1].where("place > 0").isEmpty():
+            return storeys
+
+
+def _proven(storeys: list[DataFrame], tops: DataFrame) -> DataFrame:
+    """The leaves below the storeys, each with its proof, from the proofs (tree, proof) of the trees' tops."""
+    above = tops.select("tree", F.lit(0).cast("long").alias("place"), "proof")
+    for k in range(len(storeys) - 1, -1, -1):
+        nodes = _unfolded(storeys[k].join(above, ["tree", "place"]), DIGITS * k)
+        above = nodes.select("tree", "place", "proof")
+    return nodes
+
+
 def manifest(leaves: DataFrame) -> DataFrame:
     """Adds subroot, root and proof to the rows (doc_id, source, leaf, ...).
 
@@ -104,28 +123,15 @@ def manifest(leaves: DataFrame) -> DataFrame:
     # Sorts nulls first, and all other sources by their bytes.
     tree = F.coalesce(F.concat(F.lit("1"), "source"), F.lit("0"))
     kept = [F.col(c) for c in leaves.columns if c not in ("source", "leaf")]
-    nodes = _placed(leaves.select(tree.alias("tree"), "leaf", *kept)).withColumnRenamed("leaf", "digest")
-    storeys = []
-    while True:
-        storeys.append(stored(_rolled_up(nodes, DIGITS * len(storeys)), "blocks"))
-        nodes = storeys[-1].drop("members")
-        if storeys[-1].where("place > 0").isEmpty():
-            break
+    storeys = _storeys(leaves.select(tree.alias("tree"), "leaf", *kept))
 
-    # One row for each source.
-    tops = nodes.select("tree", F.col("digest").alias("subroot"))
-    every = tops.agg(F.array_sort(F.collect_list(F.struct("tree", "subroot"))).alias("all")).select(F.posexplode("all").alias("place", "top"), F.col("all.subroot").alias("digests"))
-    several = F.size("digests") > 1
-    root = F.when(several, F.sha2(F.array_join("digests", ""), 256)).otherwise(F.col("top.subroot"))
-    proof = F.when(several, F.array(_beside(F.col("digests"), F.col("place")))).otherwise(F.array().cast(PROOF))
-    tops = stored(every.select("top.tree", "top.subroot", root.alias("root"), proof.alias("proof")), "subroots")
+    # The subroots are the leaves of one more tree, in order of their sources.
+    every = _storeys(storeys[-1].select(F.lit("").alias("tree"), F.col("tree").alias("doc_id"), F.col("digest").alias("leaf")))
+    root = every[-1].select("tree", F.col("digest").alias("root"), F.array().cast(PROOF).alias("proof"))
+    tops = _proven(every, root).join(root.drop("proof"), "tree")
+    tops = stored(tops.select(F.col("doc_id").alias("tree"), F.col("digest").alias("subroot"), "root", "proof"), "subroots")
 
-    above = tops.select("tree", F.lit(0).cast("long").alias("place"), "proof")
-    for k in range(len(storeys) - 1, -1, -1):
-        nodes = _unfolded(storeys[k].join(above, ["tree", "place"]), DIGITS * k)
-        above = nodes.select("tree", "place", "proof")
-    ends = tops.select("tree", "subroot", "root")
-    out = nodes.join(ends, "tree")
+    out = _proven(storeys, tops).join(tops.drop("proof"), "tree")
     source = F.when(F.col("tree") != "0", F.substring("tree", 2, 1 << 30))
     return out.select(*(source.alias(c) if c == "source" else F.col("digest").alias(c) if c == "leaf" else F.col(c) for c in leaves.columns), "subroot", "root", "proof")
 

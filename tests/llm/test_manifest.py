@@ -16,15 +16,16 @@ def digest(*parts: str) -> str:
     return sha256("".join(parts).encode()).hexdigest()
 
 
+def top(nodes: list[str]) -> str:
+    while len(nodes) > 1:
+        nodes = [digest(*nodes[i : i + FANOUT]) for i in range(0, len(nodes), FANOUT)]
+    return nodes[0]
+
+
 def expected(leaves: dict) -> tuple[dict, str]:
     """Subroots by source, and the root."""
-    subroots = {}
-    for source in sorted(leaves, key=lambda s: (s is not None, (s or "").encode())):
-        nodes = leaves[source]
-        while len(nodes) > 1:
-            nodes = [digest(*nodes[i : i + FANOUT]) for i in range(0, len(nodes), FANOUT)]
-        subroots[source] = nodes[0]
-    return subroots, digest(*subroots.values()) if len(subroots) > 1 else nodes[0]
+    subroots = {source: top(leaves[source]) for source in sorted(leaves, key=lambda s: (s is not None, (s or "").encode()))}
+    return subroots, top(list(subroots.values()))
 
 
 def test_every_proof_leads_to_the_root(spark):
@@ -42,6 +43,17 @@ def test_every_proof_leads_to_the_root(spark):
     assert {len(r.proof) for r in got if r.source == ""} == {1} and {len(r.proof) for r in got if r.source == "a"} == {5}
 
 
+def test_many_sources_are_digested_in_groups(spark):
+    # 300 subroots take three levels: 19 groups, two groups, the root.
+    leaves = {None if k == 0 else f"s{k}": [digest(f"{k} {n}") for n in range(1 + k % 2)] for k in range(300)}
+    subroots, root = expected(leaves)
+    rows = [(n, source, leaf) for source, own in leaves.items() for n, leaf in enumerate(own)]
+    got = manifest(spark.createDataFrame(rows, "doc_id long, source string, leaf string")).withColumn("end", folded(F.col("leaf"), F.col("proof"))).collect()
+    assert sorted(map(str, rows)) == sorted(str(tuple(r)[:3]) for r in got)
+    assert {r.root for r in got} == {r.end for r in got} == {root}
+    assert all(r.subroot == subroots[r.source] and len(r.proof) == 2 + len(leaves[r.source]) for r in got)
+
+
 def test_changed_texts_are_found(spark):
     rows = [(1, "s", "en", 2, "Hi", "Hi"), (2, "s", None, 2, "Hi", "hi"), (3, None, "en", None, None, None), (3, None, "en", None, None, ""), (4, "s", "en", 0, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string, received string")
