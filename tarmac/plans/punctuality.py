@@ -97,6 +97,30 @@ def _minutes(clock: str) -> Column:
     return F.datediff(F.col("fl_date").try_cast("date"), F.lit("1970-01-01").cast("date")) * 1440 + F.floor(F.col(clock) / 100) * 60 + F.col(clock) % 100
 
 
+def _marked(table: DataFrame) -> DataFrame:
+    """Adds row, a SHA-256 digest that rows share if they are equal in every column."""
+    values = []
+    for name, kind in table.dtypes:
+        value = F.col(name)
+        if kind == "timestamp":
+            value = F.unix_micros(value)
+        elif kind in ("double", "float"):
+            # Turns -0.0, which equals 0.0, into it.
+            value = value + F.lit(0.0)
+        values.append(value.alias(str(len(values))))
+    return table.withColumn("row", F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)))
+
+
+def _once(marked: DataFrame, group: list[str], *order: str) -> DataFrame:
+    """Keeps one of the rows with the same digest; these must agree in the columns of group and order.
+
+    Groups are sorted, which a later window or join over the same group makes use
+    of. No task gathers whole rows, as ``distinct`` does even before it shuffles.
+    """
+    before = F.lag("row").over(Window.partitionBy(*group).orderBy(*order, "row"))
+    return marked.withColumn("before", before).where("before is null or before <> row").drop("before", "row")
+
+
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned connections within a carrier, by airport, and the share that failed."""
     flights = _raw(spark, data_dir).distinct().where("op_unique_carrier is not null and origin is not null and dest is not null")
@@ -122,7 +146,8 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an aircraft that arrived late departs late next, by carrier."""
-    flown = _raw(spark, data_dir).distinct().where("cancelled = 0 and tail_num is not null and op_unique_carrier is not null and dep_delay is not null and arr_delay is not null")
+    flown = _marked(_raw(spark, data_dir)).where("cancelled = 0 and tail_num is not null and op_unique_carrier is not null and dep_delay is not null and arr_delay is not null")
+    flown = _once(flown.select("row", "op_unique_carrier", "tail_num", "fl_date", "crs_dep_time", "dep_delay", "arr_delay"), ["tail_num", "fl_date"], "crs_dep_time")
     earlier = Window.partitionBy("tail_num", "fl_date").orderBy("crs_dep_time").rangeBetween(Window.unboundedPreceding, -1)
     last = F.max(F.struct("crs_dep_time", "arr_delay")).over(earlier)
     flown = flown.withColumn("last", last).where("last is not null")

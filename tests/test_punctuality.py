@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +42,25 @@ def test_query_matches_duckdb(spark, data_root, name, folder):
     assert_same_bag(_rounded(fn(spark, f"{data_root}/{folder}").collect()), _rounded(duckdb_rows(f"{data_root}/{folder}", statement)))
 
 
+def test_only_rows_equal_in_every_column_count_once(spark, scratch_dir, capsys):
+    columns = "fl_date string, op_unique_carrier string, tail_num string, origin string, dest string, crs_dep_time int, crs_arr_time int, dep_delay double, arr_delay double, cancelled int, diverted int, origin_city_name string, taxi_out double, distance double, loaded_at timestamp"
+    loaded = datetime(2024, 5, 2)
+    first = ("2024-05-01", "X1", "T1", "A", "B", 800, 900, 0.0, 10.0, 0, 0, "Aton", 5.0, None, loaded)
+    second = ("2024-05-01", "X1", "T1", "B", "C", 1000, 1100, 0.0, 10.0, 0, 0, "Beton", 5.0, None, loaded)
+    # Two flights lead to B: one repeats, the other was loaded a microsecond later.
+    rows = [first, first, (*first[:-1], loaded + timedelta(microseconds=1))]
+    # Three leave it: one repeats with a negative zero, the others have their null or their name elsewhere.
+    rows += [second, (*second[:7], -0.0, *second[8:]), (*second[:12], None, 5.0, loaded), (*second[:11], None, *second[12:])]
+    spark.createDataFrame(rows, columns).repartition(3).write.parquet(f"{scratch_dir}/flights_raw.parquet")
+    carried = p.delay_propagation(spark, scratch_dir)
+    assert [tuple(r) for r in carried.collect()] == [("X1", 3, 0, 0.0, 0, 0, 0.0)]
+    # Tasks that gather or exchange whole rows need memory for all of their columns.
+    capsys.readouterr()
+    carried.explain()
+    gathering = [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line or "Exchange" in line or "Sort" in line]
+    assert gathering and not [line for line in gathering if "origin_city_name" in line]
+
+
 def test_forecast_beats_the_mean(spark, data_root):
     out = p.arrival_delay_forecast(spark, f"{data_root}/sf0.01")
     raw = spark.read.parquet(f"{data_root}/sf0.01/flights_raw.parquet").where("cancelled = 0 and arr_delay is not null")
