@@ -123,20 +123,21 @@ def _once(marked: DataFrame, group: list[str], *order: str) -> DataFrame:
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned connections within a carrier, by airport, and the share that failed."""
-    flights = _raw(spark, data_dir).distinct().where("op_unique_carrier is not null and origin is not null and dest is not null")
+    flights = _marked(_raw(spark, data_dir)).where("op_unique_carrier is not null and origin is not null and dest is not null")
     least, most = CONNECTION_MINUTES
     overnight = F.when(F.col("crs_arr_time") < F.col("crs_dep_time"), 1440).otherwise(0)
     first = flights.select(
-        "op_unique_carrier", F.col("dest").alias("airport"), F.col("origin").alias("came_from"), (_minutes("crs_arr_time") + overnight).alias("arrival"),
+        "row", "op_unique_carrier", F.col("dest").alias("airport"), F.col("origin").alias("came_from"), (_minutes("crs_arr_time") + overnight).alias("arrival"),
         "arr_delay", (F.coalesce(F.col("cancelled") == 1, F.lit(False)) | F.coalesce(F.col("diverted") == 1, F.lit(False))).alias("lost"),
     )
     second = flights.select(
-        "op_unique_carrier", F.col("origin").alias("airport"), F.col("dest").alias("goes_to"), _minutes("crs_dep_time").alias("departure"), "dep_delay", F.coalesce(F.col("cancelled") == 1, F.lit(False)).alias("dropped")
+        "row", "op_unique_carrier", F.col("origin").alias("airport"), F.col("dest").alias("goes_to"), _minutes("crs_dep_time").alias("departure"), "dep_delay", F.coalesce(F.col("cancelled") == 1, F.lit(False)).alias("dropped")
     )
     # A connection's departure lies in one of the spans of ``most`` minutes that its window touches.
     spans = F.sequence(F.floor((F.col("arrival") + least) / most), F.floor((F.col("arrival") + most) / most))
     first, second = first.withColumn("span", F.explode(spans)), second.withColumn("span", F.floor(F.col("departure") / most))
-    met = first.join(second, ["op_unique_carrier", "airport", "span"]).where((F.col("departure") - F.col("arrival")).between(least, most) & (F.col("goes_to") != F.col("came_from")))
+    place = ["op_unique_carrier", "airport", "span"]
+    met = _once(first, place).join(_once(second, place), place).where((F.col("departure") - F.col("arrival")).between(least, most) & (F.col("goes_to") != F.col("came_from")))
     late = F.col("departure") + F.col("dep_delay") < F.col("arrival") + F.col("arr_delay")
     missed = F.when(F.col("lost") | F.col("dropped"), True).otherwise(late)
     met = met.select("airport", "op_unique_carrier", missed.alias("missed")).where("missed is not null")

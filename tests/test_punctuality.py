@@ -52,10 +52,12 @@ def test_only_rows_equal_in_every_column_count_once(spark, scratch_dir, capsys):
     # Three leave it: one repeats with a negative zero, the others have their null or their name elsewhere.
     rows += [second, (*second[:7], -0.0, *second[8:]), (*second[:12], None, 5.0, loaded), (*second[:11], None, *second[12:])]
     spark.createDataFrame(rows, columns).repartition(3).write.parquet(f"{scratch_dir}/flights_raw.parquet")
-    carried = p.delay_propagation(spark, scratch_dir)
+    met, carried = p.missed_connections(spark, scratch_dir), p.delay_propagation(spark, scratch_dir)
+    assert [tuple(r) for r in met.collect()] == [("B", "X1", 6, 0, 0.0)]
     assert [tuple(r) for r in carried.collect()] == [("X1", 3, 0, 0.0, 0, 0, 0.0)]
     # Tasks that gather or exchange whole rows need memory for all of their columns.
     capsys.readouterr()
+    met.explain()
     carried.explain()
     gathering = [line for line in capsys.readouterr().out.splitlines() if "Aggregate" in line or "Exchange" in line or "Sort" in line]
     assert gathering and not [line for line in gathering if "origin_city_name" in line]
